@@ -61,6 +61,18 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run."""
-    base = shared_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A fresh, uniquely named folder for one run, under the shared folder
+    named by ``spark.checkpoint.dir``; when the cluster names none, under the
+    session's warehouse folder (``spark.sql.warehouse.dir``)."""
+    base = shared_dir(spark, required=False)
+    if not base:
+        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_canopy_runs")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value when Spark sends them to
+    Python workers, so pandas functions run even where the package is not
+    installed on the workers."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
