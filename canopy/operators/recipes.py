@@ -99,11 +99,18 @@ DEFAULT_COEFFICIENTS = {"w_t": 0.6, "k_t": 1.5, "c_t": 24.0, "w_e": 0.4, "k_e":
 
 
 def _nearest_grid(centre: Column, lo: float, hi: float, step: float) -> Column:
-    """Grid point nearest to ``centre`` within [lo, hi]; ties take the lower."""
+    """Grid point nearest to ``centre`` within [lo, hi]; ties take the lower.
+
+    The two grid points around the centre are compared by their squared
+    distance, so a tie (up to rounding) resolves to the lower point.
+    """
     n = int(round((hi - lo) / step))
-    idx = F.ceil((centre - lo) / step - 0.5)
-    idx = F.least(F.lit(n), F.greatest(F.lit(0), idx))
-    return F.round(F.lit(lo) + idx * step, 1)
+    below = F.least(F.lit(n), F.greatest(F.lit(0), F.floor((centre - lo) / step)))
+    above = F.least(F.lit(n), below + 1)
+    a = F.round(F.lit(lo) + below * step, 1)
+    b = F.round(F.lit(lo) + above * step, 1)
+    closer = F.pow(b - centre, 2) < F.pow(a - centre, 2) - F.lit(1e-12)
+    return F.when(closer, b).otherwise(a)
 
 
 def best_recipe(groups: DataFrame, coefficients: dict | None = None) -> DataFrame:
