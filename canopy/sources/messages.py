@@ -21,14 +21,15 @@ MESSAGE_COLUMNS = ["topic", "partition_id", "offset_id", "message_key", "receive
 def distinct_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """One row per message identity, optionally for some topics only.
 
-    The topic filter reaches the Parquet scan; the de-duplication is a hash
-    aggregate with a map-side partial step, so only one copy per map task
-    crosses the shuffle.
+    A replay repeats the whole landed row under the same identity, so the
+    de-duplication groups on all columns: a hash aggregate (no sort of the
+    payloads) with a map-side partial step, so only one copy per map task
+    crosses the shuffle.  The topic filter reaches the Parquet scan.
     """
     df = messages.select(*MESSAGE_COLUMNS)
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def with_document(messages: DataFrame) -> DataFrame:
