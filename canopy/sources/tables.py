@@ -23,7 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one stored table."""
+    """Batch read of one stored table.
+
+    Every job buckets time in UTC (days, hours, months), so reading a table
+    pins the session time zone to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))
 
 
