@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.numeric import round_half
 from canopy.functions import climate
 from canopy.operators.common import DEFAULT_AS_OF, ts_lit
 from canopy.operators.timeseries import degree_days
@@ -52,13 +53,13 @@ def harvest_forecast(wide: DataFrame, as_of=DEFAULT_AS_OF, base: float = 10.0,
     for limit, name in reversed(STAGE_GDD):
         stage = F.when(g < limit, F.lit(name)).otherwise(stage)
     conf = F.lit(0.5) + F.lit(0.3) * F.least(F.lit(1.0), F.col("n") / 100) + F.lit(0.2) * stress
-    days_r = F.round(days, 1)
+    days_r = round_half(days, 1)
     return df.select(
-        "farm_id", "zone_id", g.alias("gdd"), F.round(stress, 2).alias("stress"),
+        "farm_id", "zone_id", g.alias("gdd"), round_half(stress, 2).alias("stress"),
         days_r.alias("days_to_harvest"),
         F.date_add(F.to_date(end), F.floor(days_r).cast("int")).alias("harvest_date"),
-        F.round(biomass, 1).alias("biomass_g"), stage.alias("stage"),
-        F.round(conf, 3).alias("confidence"))
+        round_half(biomass, 1).alias("biomass_g"), stage.alias("stage"),
+        round_half(conf, 3).alias("confidence"))
 
 
 def days_to_target(wide: DataFrame, as_of=DEFAULT_AS_OF, target: float = 50.0) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.numeric import round_half
 from canopy.operators.common import DEFAULT_AS_OF, latest_by, lookup_join, ts_lit
 from canopy.operators.measures import current_recipes
 
@@ -107,8 +108,8 @@ def _nearest_grid(centre: Column, lo: float, hi: float, step: float) -> Column:
     n = int(round((hi - lo) / step))
     below = F.least(F.lit(n), F.greatest(F.lit(0), F.floor((centre - lo) / step)))
     above = F.least(F.lit(n), below + 1)
-    a = F.round(F.lit(lo) + below * step, 1)
-    b = F.round(F.lit(lo) + above * step, 1)
+    a = round_half(F.lit(lo) + below * step, 1)
+    b = round_half(F.lit(lo) + above * step, 1)
     closer = F.pow(b - centre, 2) < F.pow(a - centre, 2) - F.lit(1e-12)
     return F.when(closer, b).otherwise(a)
 
@@ -135,7 +136,7 @@ def best_recipe(groups: DataFrame, coefficients: dict | None = None) -> DataFram
     score = (c("w_t") * (F.lit(100.0) - c("k_t") * F.pow(t - c("c_t"), 2))
              + c("w_e") * (F.lit(100.0) - c("k_e") * F.pow(e - c("c_e"), 2)) - c("p_dli") * d)
     return groups.select("species_variety", t.alias("opt_temp"), e.alias("opt_ec"),
-                         d.alias("opt_dli"), F.round(score, 6).alias("score"))
+                         d.alias("opt_dli"), round_half(score, 6).alias("score"))
 
 
 def optimised_targets(targets: DataFrame, best: DataFrame, stage: str = "Végétatif",

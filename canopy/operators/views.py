@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.numeric import round_half
 from canopy.operators.common import DEFAULT_AS_OF, clean, pop_corr, safe_div, ts_lit
 
 
@@ -219,7 +220,7 @@ def quality_stats(grades: DataFrame, as_of=DEFAULT_AS_OF, hours: int = 24) -> Da
         F.count(F.lit(1)).alias("total"),
         F.avg("confidence").alias("avg_confidence"))
     return g.select("hour", "premium", "standard", "reject", "total",
-                    F.round(F.lit(100.0) * F.col("premium") / F.col("total"), 2).alias("premium_pct"),
+                    round_half(F.lit(100.0) * F.col("premium") / F.col("total"), 2).alias("premium_pct"),
                     "avg_confidence")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import (alerts, dashboards, forecast, maintenance, measures, quality,
+from canopy.operators import (alerts, dashboards, enrich, forecast, maintenance, measures, quality,
                               recipes, rollups, timeseries, views)
 from canopy.operators.common import DEFAULT_AS_OF, latest_by
 from canopy.sources.tables import read_table
@@ -175,6 +175,14 @@ def risk_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.risk_and_cost(_wide(spark, data_dir))
 
 
+def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.enrich_weather(_wide(spark, data_dir), read_table(spark, data_dir, "weather_hourly"))
+
+
+def price_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.price_energy(_wide(spark, data_dir))
+
+
 def farm_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.farm_efficiency(_wide(spark, data_dir), read_table(spark, data_dir, "recipe_targets"))
 
