@@ -1,0 +1,84 @@
+"""Research readers and summaries on small hand-built inputs."""
+
+import datetime as dt
+import os
+
+import pytest
+
+from canopy.operators import research as research_ops
+from canopy.sources import research
+
+
+def test_positional_csv_defaults(spark, scratch):
+    path = os.path.join(scratch, "export.csv")
+    # Made-up export rows: a good row, a bad time with blanks and a decimal comma.
+    with open(path, "w") as fh:
+        fh.write("2026-01-01T00:00:00Z, F1 ,,33.5,-7.5,Z1,R1,2,S1,B1,basil,\"12,5\",x,21.5\n")
+        fh.write("not-a-time,,,,,,,x,,,,,,ERR\n")
+    index_map = {0: ("timestamp", "timestamp"), 1: ("farm_id", "string"), 3: ("latitude", "double"),
+                 7: ("level", "int"), 11: ("plant_age_days", "double"), 13: ("air_temp_internal", "double"),
+                 40: ("photosynthetic_rate_max", "double"), 41: ("site", "string")}
+    rows = research.read_positional_csv(spark, path, index_map).collect()
+    good, bad = rows
+    assert good["timestamp"] == dt.datetime(2026, 1, 1) and good["farm_id"] == "F1"
+    assert good["plant_age_days"] == 12.5 and good["air_temp_internal"] == 21.5 and good["level"] == 2
+    assert good["photosynthetic_rate_max"] == 0.0 and good["site"] == "UNKNOWN"   # beyond the file width
+    assert bad["timestamp"] is None and bad["farm_id"] == "UNKNOWN"
+    assert bad["latitude"] == 0.0 and bad["level"] == 0 and bad["air_temp_internal"] == 0.0
+
+
+def test_environment_mapping(spark):
+    env = spark.createDataFrame(
+        [(20250601, "08:30:00", "FS2", 107, "top", 3, "BASIL", 22.456, 60.0, 14.0),
+         (20250601, "09:00:00", "FS2", 207, "side", 1, "basil", 55.0, 60.0, 14.0)],
+        "date int, time string, container string, bay int, placement string, rep int, crop string, "
+        "temp_c double, relative_humidity double, dewpoint double")
+    rows = {r["module_id"]: r for r in research.environment_to_wide(env).collect()}
+    a, b = rows["BAY-107-TOP"], rows["BAY-207-SIDE"]
+    assert a["timestamp"] == dt.datetime(2025, 6, 1, 8, 30) and a["farm_id"] == "VERT-MIT-FS2"
+    assert a["rack_id"] == "R07" and a["level_index"] == 3 and a["species_variety"] == "Basil"
+    assert a["air_temp_internal"] == 22.46 and a["vapor_pressure_deficit"] is not None
+    assert b["air_temp_internal"] is None and b["level_index"] == 1 and b["vapor_pressure_deficit"] is None
+
+
+def test_sensory_profile_ranks_and_scores(spark):
+    cols = research.AROMA_COLUMNS
+    # Made-up panel scores: ties between Anise and Clove keep column order; a null counts as 0.
+    row1 = ("S1", 0, 50.0, 50.0, 10.0, None, 40.0, 5.0, 5.0, 5.0, 30.0)
+    row2 = ("S2", 1, None, None, None, None, None, None, None, None, 300.0)
+    panel = spark.createDataFrame([row1, row2], "Sample_Name string, sample_index int, "
+                                  + ", ".join(f"{c} double" for c in cols) + ", Leaf_Thickness double")
+    out = {r["basil_variety"]: r for r in research_ops.sensory_profile(panel).collect()}
+    assert out["S1"]["flavor_profile"] == "Anise, Clove, Green"
+    assert out["S1"]["aroma_intensity_score"] == 24          # mean of the 7 present scores = 23.57
+    assert out["S1"]["leaf_texture_score"] == 30 and out["S1"]["overall_quality_score"] == 27
+    assert out["S2"]["aroma_intensity_score"] == 0 and out["S2"]["leaf_texture_score"] == 255
+    assert out["S2"]["eval_id"] == "SENS_2"
+
+
+def test_aroma_abundance_skips_nulls(spark):
+    gcms = spark.createDataFrame([("Linalool", "78-70-6", 10.1, 1.0, None, 3.0, 0),
+                                  ("Eugenol", None, None, None, None, None, 1)],
+                                 "Compound string, `CAS Number` string, RT double, s1 double, s2 double, "
+                                 "s3 double, row_index int")
+    rows = {r["aroma_id"]: r for r in research.aroma_profiles(gcms).collect()}
+    assert rows["GCMS_1"]["relative_abundance_percent"] == 2.0
+    assert rows["GCMS_2"]["relative_abundance_percent"] == 0.0 and rows["GCMS_2"]["cas_number"] == ""
+
+
+def test_experiment_summary_groups_and_notes(spark):
+    manual = spark.createDataFrame(
+        [("C1", "basil", dt.date(2025, 6, 1), "p1", 10.0, 1.0),
+         ("C1", "basil", dt.date(2025, 6, 2), "p1", 20.0, 2.0),
+         ("C1", "basil", dt.date(2025, 6, 2), "p2", None, None),
+         (None, "basil", dt.date(2025, 6, 3), "p9", 5.0, 0.5)],
+        "container string, crop string, date date, plant string, harvest_fresh_mass_g double, "
+        "harvest_dry_mass_g double")
+    meta = spark.createDataFrame([("C1", "B2", "deep", 1), ("C1", "B1", "ebb", 0)],
+                                 "container string, bay string, res_design string, row_index int")
+    rows = {r["container"]: r for r in research_ops.experiment_summary(manual, meta).collect()}
+    c1 = rows["C1"]
+    assert (c1["crop_cycle_days"], c1["plant_count"]) == (2, 2)
+    assert c1["final_fresh_weight_g"] == 15.0 and c1["experiment_date"] == dt.date(2025, 6, 1)
+    assert c1["notes"] == "bay=B1, res_design=ebb"
+    assert rows[None]["notes"] == "" and rows[None]["plant_count"] == 1
