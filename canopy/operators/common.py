@@ -84,6 +84,44 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
     return left.join(renamed, on=cond, how=how).drop(*[f"__r_{k}" for k in keys])
 
 
+def with_series_halo(df: DataFrame, keys: list[str], order: list[str], lookback: int,
+                     ts_col: str = "timestamp", bucket: str = "day") -> DataFrame:
+    """Split each series into time buckets and give every bucket a halo of
+    the ``lookback`` rows that precede it in the series.
+
+    Row windows that look back at most ``lookback`` rows can then be
+    partitioned by ``keys + ["__b"]`` instead of by the series alone, so a hot
+    series is spread over one task per bucket rather than one task in all,
+    while the result is exactly that of a window over the whole series.
+    Adds ``__b`` (bucket), ``__halo`` (true on borrowed rows, which callers
+    drop after windowing) and ``__pos`` (zero-based position in the series,
+    in ``order``).  ``order`` must start with ``ts_col``.
+
+    Only the last ``lookback`` rows of each bucket are copied, and only into
+    the following buckets that need them; the per-bucket counts table is one
+    row per series and bucket.
+    """
+    from pyspark.sql import Window
+    rows = df.withColumn("__b", F.date_trunc(bucket, ts_col))
+    counts = rows.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    by_series = Window.partitionBy(*keys).orderBy("__b")
+    counts = counts.withColumn("__start", F.coalesce(F.sum("__c").over(
+        by_series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    counts = counts.withColumn("__next", F.collect_list(F.struct(
+        F.col("__b").alias("b"), F.col("__start").alias("start"))).over(by_series.rowsBetween(1, lookback)))
+    in_bucket = Window.partitionBy(*keys, "__b").orderBy(*order)
+    rows = rows.withColumn("__r", F.row_number().over(in_bucket))
+    rows = rows.join(counts, [*keys, "__b"], "inner")
+    rows = rows.withColumn("__pos", F.col("__start") + F.col("__r") - 1)
+    own = rows.withColumn("__halo", F.lit(False))
+    tail = rows.where(F.col("__c") - F.col("__r") < lookback)
+    halo = (tail.select("*", F.explode("__next").alias("__t"))
+            .where(F.col("__t.start") - F.col("__pos") <= lookback)
+            .withColumn("__b", F.col("__t.b")).drop("__t")
+            .withColumn("__halo", F.lit(True)))
+    return own.unionByName(halo).drop("__r", "__c", "__start", "__next")
+
+
 def in_window(ts: Column, start, end, end_inclusive: bool = False) -> Column:
     cond = ts >= ts_lit(start)
     return cond & ((ts <= ts_lit(end)) if end_inclusive else (ts < ts_lit(end)))

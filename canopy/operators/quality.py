@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions import climate
-from canopy.operators.common import earliest_by, lookup_join
+from canopy.operators.common import earliest_by, lookup_join, with_series_halo
 
 STAGES = ["Semis", "Végétatif", "Bouton", "Récolte"]
 GRADES = ["Premium", "Standard", "Rejet"]
@@ -105,9 +105,10 @@ def check_stage_sequence(wide: DataFrame) -> DataFrame:
     df = (wide.where(F.col("growth_stage").isin(STAGES))
           .select("batch_id", "module_id", "timestamp", "growth_stage").distinct()
           .withColumn("stage_no", order))
-    w = Window.partitionBy("batch_id", "module_id").orderBy("timestamp", "stage_no")
+    df = with_series_halo(df, ["batch_id", "module_id"], ["timestamp", "stage_no"], 1)
+    w = Window.partitionBy("batch_id", "module_id", "__b").orderBy("timestamp", "stage_no")
     df = df.withColumns({"prev_no": F.lag("stage_no").over(w),
-                         "previous_stage": F.lag("growth_stage").over(w)})
+                         "previous_stage": F.lag("growth_stage").over(w)}).where(~F.col("__halo"))
     issue = (F.when(F.col("stage_no") < F.col("prev_no"), F.lit("BACKWARD"))
              .when(F.col("stage_no") > F.col("prev_no") + 1, F.lit("SKIP")))
     return (df.withColumn("issue", issue).where(F.col("issue").isNotNull())

@@ -1,9 +1,12 @@
 """Ordered time-series operators: moving statistics, growth rates, degree
 days, training windows, trend checks and ingest health.
 
-Row-ordered operators use windows partitioned by their series key (sensor,
-module or batch) and ordered by ``(timestamp, lineage_uuid)`` so results do
-not depend on input order or partitioning.
+Row-ordered operators order each series (sensor, module or batch) by
+``(timestamp, lineage_uuid)`` so results do not depend on input order or
+partitioning.  Their windows run per series and day: each day of a series
+carries a halo of the rows it looks back at (``with_series_halo``), so one
+very long or hot series is spread over many tasks and the result is still
+exactly that of a window over the whole series.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.operators.common import DEFAULT_AS_OF, ts_lit
+from canopy.operators.common import DEFAULT_AS_OF, ts_lit, with_series_halo
 
 SEQUENCE_FEATURES = ["air_temp_internal", "air_humidity", "light_intensity_ppfd",
                      "co2_level_ambient", "vapor_pressure_deficit", "nutrient_solution_ec",
@@ -19,23 +22,28 @@ SEQUENCE_FEATURES = ["air_temp_internal", "air_humidity", "light_intensity_ppfd"
 
 
 def moving_average(wide: DataFrame, keys: list[str] | None = None, n: int = 3,
-                   value: str = "air_temp_internal") -> DataFrame:
+                   value: str = "air_temp_internal", bucket: str = "day") -> DataFrame:
     """Mean of the current and ``n − 1`` preceding rows of each series."""
     keys = keys or ["farm_id", "module_id"]
-    w = Window.partitionBy(*keys).orderBy("timestamp", "lineage_uuid").rowsBetween(-(n - 1), 0)
-    return wide.select(*keys, "timestamp", "lineage_uuid", value,
-                       F.avg(value).over(w).alias(f"ma{n}"))
+    order = ["timestamp", "lineage_uuid"]
+    framed = with_series_halo(wide.select(*keys, *order, value), keys, order, n - 1, bucket=bucket)
+    w = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(-(n - 1), 0)
+    return (framed.withColumn(f"ma{n}", F.avg(value).over(w)).where(~F.col("__halo"))
+            .select(*keys, "timestamp", "lineage_uuid", value, f"ma{n}"))
 
 
 def rolling_zscore(wide: DataFrame, n: int = 20, k: float = 3.0,
-                   key: str = "sensor_hardware_id", value: str = "air_temp_internal") -> DataFrame:
+                   key: str = "sensor_hardware_id", value: str = "air_temp_internal",
+                   bucket: str = "day") -> DataFrame:
     """z-score of each value against the mean and population σ of the ``n``
     preceding readings of its sensor."""
-    w = Window.partitionBy(key).orderBy("timestamp", "lineage_uuid").rowsBetween(-n, -1)
-    df = wide.select(key, "timestamp", "lineage_uuid", value,
-                     F.avg(value).over(w).alias("rolling_mean"),
-                     F.stddev_pop(value).over(w).alias("rolling_sd"),
-                     F.count(value).over(w).alias("__n"))
+    order = ["timestamp", "lineage_uuid"]
+    framed = with_series_halo(wide.select(key, *order, value), [key], order, n, bucket=bucket)
+    w = Window.partitionBy(key, "__b").orderBy(*order).rowsBetween(-n, -1)
+    df = framed.select(key, "timestamp", "lineage_uuid", value, "__halo",
+                       F.avg(value).over(w).alias("rolling_mean"),
+                       F.stddev_pop(value).over(w).alias("rolling_sd"),
+                       F.count(value).over(w).alias("__n")).where(~F.col("__halo"))
     z = F.when((F.col("__n") >= 2) & (F.col("rolling_sd") != 0),
                (F.col(value) - F.col("rolling_mean")) / F.col("rolling_sd"))
     df = df.withColumn("z", z)
@@ -45,14 +53,17 @@ def rolling_zscore(wide: DataFrame, n: int = 20, k: float = 3.0,
                      F.coalesce(F.abs("z") > k, F.lit(False)).alias("outlier"))
 
 
-def growth_rates(wide: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def growth_rates(wide: DataFrame, keys: list[str] | None = None, bucket: str = "day") -> DataFrame:
     """Relative growth rate and net assimilation rate between consecutive
     records of a module's batch; 0 when a denominator is not positive."""
     keys = keys or ["farm_id", "module_id", "batch_id"]
-    w = Window.partitionBy(*keys).orderBy("timestamp", "lineage_uuid")
-    df = wide.select(*keys, "timestamp", "lineage_uuid", "fresh_biomass_est", "leaf_area_index_lai",
-                     F.lag("fresh_biomass_est").over(w).alias("b0"),
-                     F.lag("timestamp").over(w).alias("t0"))
+    order = ["timestamp", "lineage_uuid"]
+    framed = with_series_halo(wide.select(*keys, *order, "fresh_biomass_est", "leaf_area_index_lai"),
+                              keys, order, 1, bucket=bucket)
+    w = Window.partitionBy(*keys, "__b").orderBy(*order)
+    df = framed.select(*keys, "timestamp", "lineage_uuid", "fresh_biomass_est", "leaf_area_index_lai",
+                       "__halo", F.lag("fresh_biomass_est").over(w).alias("b0"),
+                       F.lag("timestamp").over(w).alias("t0")).where(~F.col("__halo"))
     days = (F.unix_micros("timestamp") - F.unix_micros("t0")) / F.lit(86400e6)
     b0, b1, lai = F.col("b0"), F.col("fresh_biomass_est"), F.col("leaf_area_index_lai")
     first = F.col("t0").isNull()
@@ -82,37 +93,40 @@ def degree_days(wide: DataFrame, as_of=DEFAULT_AS_OF, base: float = 10.0, days:
 
 
 def training_sequences(wide: DataFrame, length: int = 14,
-                       features: list[str] | None = None) -> DataFrame:
+                       features: list[str] | None = None, bucket: str = "day") -> DataFrame:
     """Per batch, sliding windows of ``length`` standardised feature rows,
-    labelled by the biomass of the next row."""
+    labelled by the biomass of the next row.
+
+    Sample ``i`` of a batch holds rows ``i … i+length−1`` and is labelled by
+    row ``i+length``; it is built at its label row from the ``length``
+    preceding rows, which the per-day halo supplies.
+    """
     features = features or SEQUENCE_FEATURES
     cond = F.col("fresh_biomass_est").isNotNull()
     for c in features:
         cond = cond & F.col(c).isNotNull()
-    rows = wide.where(cond).select("batch_id", "timestamp", "lineage_uuid", "fresh_biomass_est",
+    order = ["timestamp", "lineage_uuid"]
+    rows = wide.where(cond).select("batch_id", *order, "fresh_biomass_est",
                                    *[F.col(c).cast("double").alias(c) for c in features])
-    w = Window.partitionBy("batch_id").orderBy("timestamp", "lineage_uuid")
-    rows = rows.withColumns({"rn": F.row_number().over(w),
-                             "n": F.count(F.lit(1)).over(Window.partitionBy("batch_id"))})
+    framed = with_series_halo(rows, ["batch_id"], order, length, bucket=bucket)
+    sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    framed = framed.join(sizes, "batch_id", "inner")
     # Rows that appear in at least one window: batches longer than the window,
-    # all rows but the last of each.
-    source = rows.where((F.col("n") > length) & (F.col("rn") <= F.col("n") - 1))
+    # all rows but the last of each (each row once, so halo copies are out).
+    source = framed.where(~F.col("__halo") & (F.col("n") > length) & (F.col("__pos") <= F.col("n") - 2))
     stats = source.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)],
                        *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(features)])
-    stats = stats.withColumn("__k", F.lit(1))
-    rows = rows.where(F.col("n") > length).withColumn("__k", F.lit(1))
     # One-row statistics joined on a constant key: a broadcast of a single row.
-    rows = rows.join(F.broadcast(stats), "__k")
+    stats = stats.withColumn("__k", F.lit(1))
+    framed = framed.where(F.col("n") > length).withColumn("__k", F.lit(1)).join(F.broadcast(stats), "__k")
     zs = [F.when(F.col(f"s_{i}") != 0, (F.col(c) - F.col(f"m_{i}")) / F.col(f"s_{i}")).otherwise(0.0)
           for i, c in enumerate(features)]
-    rows = rows.withColumn("vec", F.array(*zs))
-    frame = w.rowsBetween(0, length - 1)
-    out = rows.select(
-        "batch_id", "rn", "n",
-        F.collect_list("vec").over(frame).alias("window"),
-        F.lead("fresh_biomass_est", length).over(w).alias("label"))
-    return out.where(F.col("rn") <= F.col("n") - length).select(
-        "batch_id", (F.col("rn") - 1).cast("int").alias("sample_index"), "window", "label")
+    framed = framed.withColumn("vec", F.array(*zs))
+    w = Window.partitionBy("batch_id", "__b").orderBy(*order).rowsBetween(-length, -1)
+    out = framed.select("batch_id", "__pos", "__halo", F.col("fresh_biomass_est").alias("label"),
+                        F.collect_list("vec").over(w).alias("window"))
+    return out.where(~F.col("__halo") & (F.col("__pos") >= length)).select(
+        "batch_id", (F.col("__pos") - length).cast("int").alias("sample_index"), "window", "label")
 
 
 def trend_decline(wide: DataFrame, as_of=DEFAULT_AS_OF, value: str = "predicted_yield_kg_m2",

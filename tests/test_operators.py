@@ -282,3 +282,53 @@ def test_training_sequences_shape(spark):
     assert all(len(r["window"]) == 14 and len(r["window"][0]) == 7 for r in out)
     # Standardised over rows 0..18 (each row once): mean 9, σ = sqrt(30).
     assert out[0]["window"][0][0] == pytest.approx((0 - 9) / math.sqrt(30))
+
+
+def test_halo_windows_equal_whole_series_windows(spark):
+    # A sparse series over many hours: some hours empty, some with one row,
+    # some with many, plus an exact repeat.  Hour buckets with halos must give
+    # what one bucket per series (a plain window) gives.
+    import random
+    rnd = random.Random(5)
+    rows = []
+    t = dt.datetime(2026, 1, 1)
+    for i in range(120):
+        t = t + dt.timedelta(minutes=rnd.choice([1, 2, 5, 90, 200]))
+        for key in ("S1", "S2"):
+            rows.append((key, "F", "M" + key, "B" + key, t, f"l{i:03d}{key}", 20 + rnd.random() * 5,
+                         rnd.choice([None, 10.0 + i]), 1.0 + rnd.random(),
+                         *[rnd.random() for _ in range(7)]))
+    rows.append(rows[10])
+    cols = ("sensor_hardware_id string, farm_id string, module_id string, batch_id string, "
+            "timestamp timestamp, lineage_uuid string, air_temp_internal double, fresh_biomass_est double, "
+            "leaf_area_index_lai double, " + ", ".join(f"f{i} double" for i in range(7)))
+    df = spark.createDataFrame(rows, cols)
+    seq = df.select("batch_id", "timestamp", "lineage_uuid", F.coalesce("fresh_biomass_est", F.lit(1.0)).alias(
+        "fresh_biomass_est"), *[F.col(f"f{i}").alias(c) for i, c in enumerate(timeseries.SEQUENCE_FEATURES)])
+
+    def same(a, b, order):
+        ra, rb = a.orderBy(*order).collect(), b.orderBy(*order).collect()
+        assert len(ra) == len(rb)
+
+        def close(u, v):
+            if isinstance(u, list) and isinstance(v, list):
+                assert len(u) == len(v)
+                for p, q in zip(u, v):
+                    close(p, q)
+            elif isinstance(u, float) and isinstance(v, float):
+                assert u == pytest.approx(v, rel=1e-9, abs=1e-12)
+            else:
+                assert u == v
+        for x, y in zip(ra, rb):
+            for u, v in zip(x, y):
+                close(u, v)
+
+    by_row = ["timestamp", "lineage_uuid"]
+    same(timeseries.moving_average(df, bucket="hour"), timeseries.moving_average(df, bucket="year"),
+         ["module_id", *by_row])
+    same(timeseries.rolling_zscore(df, n=5, bucket="hour"), timeseries.rolling_zscore(df, n=5, bucket="year"),
+         ["sensor_hardware_id", *by_row])
+    same(timeseries.growth_rates(df, bucket="hour"), timeseries.growth_rates(df, bucket="year"),
+         ["module_id", *by_row])
+    same(timeseries.training_sequences(seq, length=3, bucket="hour"),
+         timeseries.training_sequences(seq, length=3, bucket="year"), ["batch_id", "sample_index"])
