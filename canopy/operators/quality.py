@@ -36,29 +36,65 @@ def _outside(col: str, lo: float, hi: float) -> Column:
     return F.coalesce((c < lo) | (c > hi), F.lit(False))
 
 
-def validation_rules() -> list[tuple[str, Column]]:
-    """(rule name, broken?) pairs in reporting order.  A null value breaks
-    only the not-empty rules."""
-    rules = [(c, _outside(c, lo, hi)) for c, (lo, hi) in PHYSICAL_RANGES.items()]
-    rules += [
-        ("growth_stage", F.coalesce(~F.col("growth_stage").isin(STAGES), F.lit(False))),
-        ("quality_grade_prediction",
-         F.coalesce(~F.col("quality_grade_prediction").isin(GRADES), F.lit(False))),
-        ("position_x_y", F.coalesce(~F.col("position_x_y").rlike(GRID_CELL), F.lit(False))),
-    ]
-    for c in ("farm_id", "rack_id", "module_id"):
-        rules.append((c, F.col(c).isNull() | (F.col(c) == "")))
-    return rules
+# Rules of the stored wide record, in reporting order.  Kinds: ``range``
+# (inclusive bounds; null passes), ``enum`` (allowed values; null passes),
+# ``pattern`` (regular expression; null passes), ``required`` (not null and
+# not empty).
+WIDE_RECORD_RULES = [
+    *[{"name": c, "kind": "range", "column": c, "min": lo, "max": hi}
+      for c, (lo, hi) in PHYSICAL_RANGES.items()],
+    {"name": "growth_stage", "kind": "enum", "column": "growth_stage", "values": STAGES},
+    {"name": "quality_grade_prediction", "kind": "enum", "column": "quality_grade_prediction",
+     "values": GRADES},
+    {"name": "position_x_y", "kind": "pattern", "column": "position_x_y", "pattern": GRID_CELL},
+    {"name": "farm_id", "kind": "required", "column": "farm_id"},
+    {"name": "rack_id", "kind": "required", "column": "rack_id"},
+    {"name": "module_id", "kind": "required", "column": "module_id"},
+]
+
+
+def rule_broken(rule: dict) -> Column:
+    """True when a row breaks ``rule``."""
+    c = F.col(rule["column"])
+    kind = rule["kind"]
+    if kind == "required":
+        return c.isNull() | (c.cast("string") == "")
+    if kind == "range":
+        lo, hi = rule.get("min"), rule.get("max")
+        cond = F.lit(False)
+        if lo is not None:
+            cond = cond | (c < lo)
+        if hi is not None:
+            cond = cond | (c > hi)
+        return F.coalesce(cond, F.lit(False))
+    if kind == "enum":
+        return F.coalesce(~c.isin(list(rule["values"])), F.lit(False))
+    if kind == "pattern":
+        return F.coalesce(~c.cast("string").rlike(rule["pattern"]), F.lit(False))
+    if kind == "type":
+        return c.isNotNull() & c.cast("string").try_cast(rule["type"]).isNull()
+    raise ValueError(f"unknown rule kind {kind!r}")
+
+
+def validation_rules(rules: list[dict] | None = None) -> list[tuple[str, Column]]:
+    """(rule name, broken?) pairs in reporting order."""
+    return [(r["name"], rule_broken(r)) for r in (rules or WIDE_RECORD_RULES)]
+
+
+def validate_contract(df: DataFrame, rules: list[dict], id_cols: list[str]) -> DataFrame:
+    """Per row, the names of the broken rules (in rule order) and whether it
+    is valid.  Rules are data: required fields, value types, ranges, allowed
+    values and patterns."""
+    violations = F.filter(
+        F.array(*[F.when(broken, F.lit(name)) for name, broken in validation_rules(rules)]),
+        lambda x: x.isNotNull())
+    return df.select(*id_cols, violations.alias("violations"), (F.size(violations) == 0).alias("valid"))
 
 
 def validate_physical_ranges(wide: DataFrame) -> DataFrame:
     """Per row, the list of broken rules (ranges, allowed values, grid cell
     shape, non-empty ids) and whether it is valid."""
-    violations = F.filter(
-        F.array(*[F.when(broken, F.lit(name)) for name, broken in validation_rules()]),
-        lambda x: x.isNotNull())
-    return wide.select("lineage_uuid", "timestamp", violations.alias("violations"),
-                       (F.size(violations) == 0).alias("valid"))
+    return validate_contract(wide, WIDE_RECORD_RULES, ["lineage_uuid", "timestamp"])
 
 
 def flag_zscore(wide: DataFrame, k: float = 3.0) -> DataFrame:

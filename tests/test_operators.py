@@ -332,3 +332,16 @@ def test_halo_windows_equal_whole_series_windows(spark):
          ["module_id", *by_row])
     same(timeseries.training_sequences(seq, length=3, bucket="hour"),
          timeseries.training_sequences(seq, length=3, bucket="year"), ["batch_id", "sample_index"])
+
+
+def test_validate_contract_rules(spark):
+    df = spark.createDataFrame([("a", "12", 5.0, "X1-Y2"), ("b", "", 120.0, "X?-Y2"), ("c", "x7", None, None)],
+                               "id string, code string, rh double, cell string")
+    rules = [{"name": "code_required", "kind": "required", "column": "code"},
+             {"name": "code_int", "kind": "type", "column": "code", "type": "int"},
+             {"name": "rh", "kind": "range", "column": "rh", "min": 0, "max": 100},
+             {"name": "cell", "kind": "pattern", "column": "cell", "pattern": r"^X[0-9]+-Y[0-9]+$"}]
+    out = {r["id"]: r for r in quality.validate_contract(df, rules, ["id"]).collect()}
+    assert out["a"]["violations"] == [] and out["a"]["valid"]
+    assert out["b"]["violations"] == ["code_required", "code_int", "rh", "cell"]
+    assert out["c"]["violations"] == ["code_int"]
