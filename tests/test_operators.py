@@ -345,3 +345,22 @@ def test_validate_contract_rules(spark):
     assert out["a"]["violations"] == [] and out["a"]["valid"]
     assert out["b"]["violations"] == ["code_required", "code_int", "rh", "cell"]
     assert out["c"]["violations"] == ["code_int"]
+
+
+def test_read_json_files(spark, scratch):
+    import os
+    from canopy.sources.jsonfiles import read_json_records, records_as
+    d = os.path.join(scratch, "landed")
+    os.makedirs(d)
+    with open(os.path.join(d, "one.json"), "w") as fh:
+        fh.write('{"sensor_id": "A", "v": 1}')
+    with open(os.path.join(d, "many.json"), "w") as fh:
+        fh.write('[{"sensor_id": "B", "v": 2}, {"sensor_id": "C", "v": 3}]')
+    with open(os.path.join(d, "lines.json"), "w") as fh:
+        fh.write('{"sensor_id": "D", "v": 4}\n\n{"sensor_id": "E", "v": 5}\n')
+    with open(os.path.join(d, "broken.json"), "w") as fh:
+        fh.write('{"sensor_id": "F", "v": ')                  # truncated on purpose
+    records, bad = read_json_records(spark, d)
+    got = sorted(r["sensor_id"] for r in records_as(records, "sensor_id string, v int").collect())
+    assert got == ["A", "B", "C", "D", "E"]
+    assert [os.path.basename(r["source_file"]) for r in bad.collect()] == ["broken.json"]
