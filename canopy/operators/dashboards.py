@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.numeric import round_half
+from canopy.functions.numeric import rounded_mean
 from canopy.functions import jsonvals as J
 from canopy.operators.common import DEFAULT_AS_OF, ts_lit
 
@@ -22,9 +22,9 @@ def kpi_summary(wide: DataFrame, since="2025-12-01 00:00:00") -> DataFrame:
     df = wide.where(F.col("timestamp") >= ts_lit(since))
     g = df.agg(
         F.count(F.lit(1)).alias("readings"),
-        round_half(F.avg("air_temp_internal"), 2).alias("avg_temp"),
-        round_half(F.avg("air_humidity"), 2).alias("avg_humidity"),
-        round_half(F.avg("health_score"), 2).alias("avg_health"),
+        rounded_mean("air_temp_internal", 2).alias("avg_temp"),
+        rounded_mean("air_humidity", 2).alias("avg_humidity"),
+        rounded_mean("health_score", 2).alias("avg_health"),
         F.countDistinct("farm_id", "zone_id").alias("zones"),
         F.countDistinct("farm_id", "rack_id").alias("racks"),
         F.countDistinct("batch_id").alias("batches"),

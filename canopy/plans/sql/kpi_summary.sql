@@ -1,5 +1,5 @@
-SELECT COUNT(*) AS readings, ROUND(AVG(air_temp_internal), 2) AS avg_temp,
-       ROUND(AVG(air_humidity), 2) AS avg_humidity, ROUND(AVG(health_score), 2) AS avg_health,
+SELECT COUNT(*) AS readings, ROUND(CAST(AVG(CAST(air_temp_internal AS DECIMAL(38,12))) AS DOUBLE), 2) AS avg_temp,
+       ROUND(CAST(AVG(CAST(air_humidity AS DECIMAL(38,12))) AS DOUBLE), 2) AS avg_humidity, ROUND(CAST(AVG(CAST(health_score AS DECIMAL(38,12))) AS DOUBLE), 2) AS avg_health,
        CASE WHEN COUNT(*) > 0 THEN COUNT(DISTINCT (farm_id, zone_id)) END AS zones,
        CASE WHEN COUNT(*) > 0 THEN COUNT(DISTINCT (farm_id, rack_id)) END AS racks,
        CASE WHEN COUNT(*) > 0 THEN COUNT(DISTINCT batch_id) END AS batches,
