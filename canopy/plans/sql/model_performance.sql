@@ -1,6 +1,6 @@
-SELECT model_name, arg_max(model_version, (timestamp, model_version)) AS last_version,
-       arg_max(accuracy, (timestamp, model_version)) AS accuracy,
-       arg_max(r2_score, (timestamp, model_version)) AS r2_score,
-       arg_max(rmse, (timestamp, model_version)) AS rmse,
-       SUM(training_samples)::BIGINT AS total_samples, COUNT(*) AS runs
-FROM model_history GROUP BY model_name
+SELECT model_name, model_version AS last_version, accuracy, r2_score, rmse, total_samples, runs
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY model_name ORDER BY timestamp DESC, model_version DESC) AS rn,
+             CAST(SUM(training_samples) OVER (PARTITION BY model_name) AS BIGINT) AS total_samples,
+             COUNT(*) OVER (PARTITION BY model_name) AS runs
+      FROM model_history)
+WHERE rn = 1

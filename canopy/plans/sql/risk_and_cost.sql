@@ -1,0 +1,10 @@
+SELECT lineage_uuid, CAST(timestamp AS TIMESTAMP) AS timestamp, energy_footprint_hourly AS energy_kwh_hourly,
+       energy_footprint_hourly * 24 * energy_price_kwh + 0.002 * (1 - water_recycled_rate / 100)
+         + 0.015 * fresh_biomass_est + 0.10 * fresh_biomass_est AS daily_operating_cost,
+       LEAST(1.0, CASE WHEN air_humidity > 80 THEN 1.0 ELSE 0.5 END * 0.3
+                  + CASE WHEN light_intensity_ppfd > 600 THEN 1.0 ELSE 0.3 END * 0.1) AS tip_burn_risk,
+       CASE WHEN air_humidity > 70 THEN 0.5 ELSE 0.2 END * 0.4
+         + CASE WHEN leaf_area_index_lai > 0 THEN LEAST(1.0, leaf_area_index_lai / 4.0) ELSE 0.5 END * 0.4
+         + (1.0 - health_score) * 0.2 AS pest_risk,
+       ((1.0 - anomaly_confidence_score) + module_integrity_score) / 2 AS module_integrity
+FROM telemetry_wide
