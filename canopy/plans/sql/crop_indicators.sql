@@ -1,0 +1,23 @@
+WITH s(growth_stage, dry_ratio, root_base, spad_base) AS (
+  VALUES ('Semis', 0.10, 0.6, 30.0), ('Végétatif', 0.12, 0.4, 40.0), ('Bouton', 0.20, 0.35, 45.0),
+         ('Récolte', 0.22, 0.3, 42.0)),
+j AS (SELECT t.*, COALESCE(s.dry_ratio, 0.15) AS dr, COALESCE(s.root_base, 0.4) AS rb,
+             COALESCE(s.spad_base, 35.0) AS sb
+      FROM telemetry_wide t LEFT JOIN s USING (growth_stage)),
+x AS (
+  SELECT *, CASE WHEN growth_stage = 'Bouton' THEN 3.2 + fresh_biomass_est / 100
+                 WHEN days_since_planting < 15 THEN 0.5 + days_since_planting * 0.15
+                 ELSE 2.8 + (fresh_biomass_est - 40) / 60 END AS lai
+  FROM j)
+SELECT lineage_uuid, CAST(timestamp AS TIMESTAMP) AS timestamp, fresh_biomass_est * dr AS dry_biomass,
+       GREATEST(0.5, lai) AS leaf_area_index,
+       rb * LEAST(1.2, GREATEST(0.8, 1.0 + (vapor_pressure_deficit - 1.0) * 0.1)) AS root_shoot_ratio,
+       0.3 * CASE WHEN vapor_pressure_deficit > 1.5 THEN 0.7 WHEN vapor_pressure_deficit < 0.8 THEN 0.9 ELSE 0.85 END
+           * CASE WHEN light_intensity_ppfd > 0 THEN LEAST(1.0, light_intensity_ppfd / 500) ELSE 0.1 END
+           * CASE WHEN co2_level_ambient > 0 THEN 1.0 / (1.0 + (co2_level_ambient - 400) / 200) ELSE 1.0 END
+         AS stomatal_conductance,
+       sb * LEAST(1.2, CASE WHEN ref_n_target > 0 THEN nutrient_n_total / ref_n_target ELSE 1.0 END) AS chlorophyll_spad,
+       0.015 * fresh_biomass_est * (1.0 + LEAST(0.5, 0.5 * abs(vapor_pressure_deficit - 1.0) * 0.3)) AS oil_yield,
+       1e6 * (water_temp / 25.0) * (1.0 - abs(water_ph - 6.5) * 0.2) * (1.0 + water_recycled_rate / 100) AS microbial_density,
+       6.0 * (1.0 - exp(-days_since_planting / 30.0)) * health_score AS yield_estimate_kg_m2
+FROM x
