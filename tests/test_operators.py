@@ -364,3 +364,23 @@ def test_read_json_files(spark, scratch):
     got = sorted(r["sensor_id"] for r in records_as(records, "sensor_id string, v int").collect())
     assert got == ["A", "B", "C", "D", "E"]
     assert [os.path.basename(r["source_file"]) for r in bad.collect()] == ["broken.json"]
+
+
+def test_sustained_alerts_across_buckets(spark):
+    # Runs that cross hour boundaries, gaps of several hours, and nulls that
+    # break runs: hour buckets must give what one bucket per series gives.
+    import random
+    rnd = random.Random(11)
+    rows, t = [], dt.datetime(2026, 1, 1)
+    for i in range(400):
+        t = t + dt.timedelta(minutes=rnd.choice([1, 3, 4, 30, 120]))
+        for m in ("M1", "M2"):
+            temp = rnd.choice([None, 20.0, 31.0, 31.0, 31.0])
+            rows.append(("F", m, t, temp, 24.0, rnd.choice([60.0, 90.0]), rnd.choice([800, 2500])))
+    df = spark.createDataFrame(rows, "farm_id string, module_id string, timestamp timestamp, "
+                                     "air_temp_internal double, ref_temp_opt double, air_humidity double, "
+                                     "co2_level_ambient int")
+    order = ["farm_id", "module_id", "rule", "start_ts"]
+    a = alerts.sustained_alerts(df, bucket="hour").orderBy(*order).collect()
+    b = alerts.sustained_alerts(df, bucket="year").orderBy(*order).collect()
+    assert len(a) > 5 and a == b
