@@ -384,3 +384,32 @@ def test_sustained_alerts_across_buckets(spark):
     a = alerts.sustained_alerts(df, bucket="hour").orderBy(*order).collect()
     b = alerts.sustained_alerts(df, bucket="year").orderBy(*order).collect()
     assert len(a) > 5 and a == b
+
+
+def test_recipe_surface_matches_exact_least_squares(spark):
+    import numpy as np
+    rnd = np.random.default_rng(3)
+    rows = []
+    for b in range(40):
+        t, d, e = 20 + 6 * rnd.random(), 10 + 8 * rnd.random(), 1.3 + rnd.random()
+        y = 50 - 2 * (t - 23.4) ** 2 - 0.5 * (d - 14) ** 2 - 8 * (e - 1.9) ** 2 + rnd.normal(0, 0.5)
+        for j in range(3):
+            rows.append((f"B{b}", "V1", dt.datetime(2026, 1, 1, j), f"l{b}-{j}", t, d, e, y - j))
+    rows += [("C0", "V2", dt.datetime(2026, 1, 1), "c", 24.0, 12.0, 1.8, 10.0)]   # too few batches
+    df = spark.createDataFrame(rows, "batch_id string, species_variety string, timestamp timestamp, "
+                                     "lineage_uuid string, air_temp_internal double, light_dli_accumulated double, "
+                                     "nutrient_solution_ec double, fresh_biomass_est double")
+    out = {r["species_variety"]: r for r in ml.fit_recipe_surface(df).collect()}
+    # Exact least squares on the per-batch examples.
+    ex = {}
+    for b, _, _, _, t, d, e, y in rows:
+        if b.startswith("B"):
+            cur = ex.setdefault(b, [t, d, e, y])
+            cur[3] = max(cur[3], y)
+    xs = np.array([[1, t, d, e, t * t, d * d, e * e, t * d, t * e, d * e] for t, d, e, _ in ex.values()])
+    ys = np.array([v[3] for v in ex.values()])
+    beta, *_ = np.linalg.lstsq(xs, ys, rcond=None)
+    r2 = 1 - ((ys - xs @ beta) ** 2).sum() / ((ys - ys.mean()) ** 2).sum()
+    assert out["V1"]["r2"] == pytest.approx(r2, abs=1e-6)
+    assert out["V1"]["opt_temp"] == pytest.approx(23.4, abs=0.31)
+    assert out["V2"]["r2"] is None and out["V2"]["opt_temp"] is None
