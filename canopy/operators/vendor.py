@@ -89,6 +89,12 @@ def normalise_vendor_records(messages: DataFrame) -> DataFrame:
 def conform_wide_record(messages: DataFrame, as_of=DEFAULT_AS_OF, keep_nulls: bool = False) -> DataFrame:
     """Vendor records conformed to the stored wide-record schema, with the
     loader's defaults for missing values and unknown enum values."""
+    return vendor_docs(messages).select("partition_id", "offset_id",
+                                        *conformed_columns(as_of, keep_nulls))
+
+
+def conformed_columns(as_of=DEFAULT_AS_OF, keep_nulls: bool = False) -> list[Column]:
+    """Wide-record columns read from a parsed vendor document ``doc``."""
     v = F.col("doc")
     a = CONFORM_ALIASES
 
@@ -107,13 +113,12 @@ def conform_wide_record(messages: DataFrame, as_of=DEFAULT_AS_OF, keep_nulls: bo
     ts = F.coalesce(J.first_present(v, a["timestamp"], _iso), ts_lit(as_of))
     harvest = F.coalesce(J.string(v, "expected_harvest_date").try_cast("date"), date_lit(DEFAULT_HARVEST_DATE))
     level = F.coalesce(J.first_present(v, a["level_index"], J.number).cast("int"), F.lit(1))
-    return vendor_docs(messages).select(
-        "partition_id", "offset_id", ts.alias("timestamp"), text("farm_id"), text("rack_id"),
-        text("module_id"), level.alias("level_index"), num("air_temp_internal"), num("air_humidity"),
-        num("co2_level_ambient", "int"), num("light_intensity_ppfd"), num("water_ph"),
-        num("nutrient_solution_ec"), enum("growth_stage", STAGES, "Végétatif"),
-        enum("quality_grade_prediction", GRADES, "Standard"),
-        enum("data_source_type", SOURCE_TYPES, "IoT"), harvest.alias("expected_harvest_date"))
+    return [ts.alias("timestamp"), text("farm_id"), text("rack_id"),
+            text("module_id"), level.alias("level_index"), num("air_temp_internal"), num("air_humidity"),
+            num("co2_level_ambient", "int"), num("light_intensity_ppfd"), num("water_ph"),
+            num("nutrient_solution_ec"), enum("growth_stage", STAGES, "Végétatif"),
+            enum("quality_grade_prediction", GRADES, "Standard"),
+            enum("data_source_type", SOURCE_TYPES, "IoT"), harvest.alias("expected_harvest_date")]
 
 
 def lineage_id(*cols: str) -> Column:
@@ -207,13 +212,13 @@ def vendor_record_ingest(messages: DataFrame, documents: DataFrame, as_of=DEFAUL
     and route each record to ``alert`` (health below ``alert_health``, pH out
     of 5.5–7 or drift reported) or ``store``."""
     v = F.col("doc")
-    docs = vendor_docs(messages).select(
-        "topic", "partition_id", "offset_id", vpd_of(v).alias("vpd"),
+    # One pass over the parsed documents: conformed columns and the routing
+    # inputs are read side by side, with no self-join.
+    df = vendor_docs(messages).select(
+        "partition_id", "offset_id", *conformed_columns(as_of), vpd_of(v).alias("vpd"),
         F.lower(F.trim(J.string(v, "plant_type"))).alias("plant_key"),
         J.has_key(v, "drift_type").alias("drift"),
         lineage_id("topic", "partition_id", "offset_id").alias("lineage_uuid"))
-    wide = conform_wide_record(messages, as_of)
-    df = wide.join(docs, ["partition_id", "offset_id"], "inner")
     df = lookup_join(df, plant_recipes(documents), on="plant_key", how="inner")
     health = (F.lit(100.0) - 2 * F.abs(F.col("air_temp_internal") - F.col("target_temp"))
               - 10 * F.abs(F.col("water_ph") - F.col("target_ph")) - 5 * F.abs(F.col("vpd") - 1))
