@@ -51,15 +51,13 @@ def string(v: Column, key: str) -> Column:
 
 
 def number(v: Column, key: str) -> Column:
-    """Value at ``key`` as a double when it is a JSON number or numeric text.
+    """Value at ``key`` as a double when it is a JSON number or numeric text
+    (surrounding spaces allowed).
 
     Booleans, objects, arrays, JSON null and non-numeric text give null.
     """
-    t = type_of(v, key)
-    as_number = F.try_variant_get(v, path_of(key), "double")
-    from_text = F.trim(string(v, key)).try_cast("double")
-    return (F.when(t.rlike(NUMERIC_TYPES), as_number)
-            .when(t == "STRING", from_text))
+    value = F.try_variant_get(v, path_of(key), "double")
+    return F.when(type_of(v, key) != "BOOLEAN", value)
 
 
 def first_present(v: Column, keys: list[str], reader) -> Column:
