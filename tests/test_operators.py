@@ -1,4 +1,8 @@
-"""Small hand-built cases with known answers, including odd rows."""
+"""Small hand-built cases with known answers, including odd rows.
+
+All sensor payloads, registry rows, records and HTML in these tests are made
+up for the tests.
+"""
 
 import datetime as dt
 import json

@@ -1,4 +1,8 @@
-"""Research readers and summaries on small hand-built inputs."""
+"""Research readers and summaries on small hand-built inputs.
+
+The CSV rows, trial logs, panel scores and lab runs here are made up for the
+tests.
+"""
 
 import datetime as dt
 import os
