@@ -7,7 +7,6 @@ tests.
 import datetime as dt
 import os
 
-import pytest
 
 from canopy.operators import research as research_ops
 from canopy.sources import research
