@@ -44,3 +44,21 @@ def test_topic_filter_reaches_scan(spark, data_dir):
     plan = _plan(ingest.split_invalid_messages(spark, data_dir))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("telemetry.raw" in line for line in pushed)
+
+
+@pytest.mark.parametrize("job", [
+    ingest.transform_telemetry_batch, warehouse.hourly_downsample, warehouse.moving_average,
+    warehouse.rolling_zscore, warehouse.growth_rates, warehouse.check_stage_sequence,
+    warehouse.sustained_alerts, warehouse.crop_cycles, warehouse.operational_cockpit,
+])
+def test_no_single_partition_step(spark, data_dir, job):
+    # Row-level and per-group jobs must never funnel all rows through one task.
+    plan = _plan(job(spark, data_dir))
+    assert "SinglePartition" not in plan
+
+
+def test_series_windows_are_split_by_day(spark, data_dir):
+    plan = _plan(warehouse.moving_average(spark, data_dir))
+    window_lines = [line for line in plan.splitlines() if line.lstrip().startswith("Window")
+                    or "windowspecdefinition" in line]
+    assert window_lines and all("__b" in line for line in window_lines if "windowspecdefinition" in line)
