@@ -6,10 +6,12 @@ result: ids, scores and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import quality, repeats, simhash, toxicity
+from canopy.llm import packing, quality, repeats, simhash, toxicity
 from canopy.llm.rows import remainder
 from canopy.sources.tables import read_table
 
@@ -48,3 +50,19 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(spark, docs, window=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs``, tokenised and packed into sequences of 1024 tokens.
+
+    ``tokenizer_dir`` holds the rank file; it defaults to the environment
+    variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = packing.load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    return packing.pack(spark, docs, ranks, window=1024)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, packed."""
+    return pack_documents(spark, read_table(spark, data_dir, "documents"))

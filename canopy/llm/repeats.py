@@ -163,3 +163,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", win
         return [[m[1] for m in made], [m[0] for m in made], [m[2] for m in made], [m[3] for m in made]]
 
     return append_columns(joined, "__body", fields, compute).drop("__body")
+
+
+def as_text(cleaned: DataFrame, text: str = "text") -> DataFrame:
+    """What ``remove_repeats`` kept as the new ``text``.  Characters of which
+    only a part is left go."""
+    return append_columns(cleaned, "kept", [(text, T.StringType())],
+                          lambda rows: [[r.decode("utf-8", "ignore") for r in rows]])
