@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import packing, quality, repeats, simhash, toxicity
+from canopy.llm import language, packing, pages, quality, repeats, simhash, toxicity
 from canopy.llm.rows import remainder
 from canopy.sources.tables import read_table
 
@@ -66,3 +66,17 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | No
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, packed."""
     return pack_documents(spark, read_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(remainder("doc_id", 4) == 2, F.lit(False))
+    samples = language.learn_samples(docs.where(~held_out))
+    return language.identify_language(docs.select("doc_id", "text"), samples).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return pages.extract_text(read_table(spark, data_dir, "pages"))

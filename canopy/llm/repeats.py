@@ -60,41 +60,41 @@ def _marked(units: DataFrame, window: int, gram: int) -> DataFrame:
         for part in pieces(batches, "body"):
             rows = []
             for key, body in zip(part.column("key").to_pylist(), part.column("body").to_pylist()):
-                rows += [(key, at, size, mark, xxhash.xxh3_128_digest(body[at:at + size]))
+                rows += [(key, at, size, mark, xxhash.xxh3_64_intdigest(body[at:at + size]) - (1 << 63))
                          for at, size, mark in cut(body, window, gram)]
             columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+            kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["key", "at", "size", "mark", "digest"])
-    return units.select("key", "body").mapInArrow(run, "key binary, at int, size int, mark long, digest binary")
+    return units.select("key", "body").mapInArrow(run, "key binary, at int, size int, mark long, digest long")
 
 
 def _compare(window: int):
     """Repeated ranges of the pieces in a partition that is sorted by mark."""
-    def ranges(digests: list, bodies: list) -> pa.RecordBatch:
+    def ranges(names: list, bodies: list) -> pa.RecordBatch:
         rows = []
-        for digest, at in zip(digests, repeated_windows(bodies, window)):
+        for name, at in zip(names, repeated_windows(bodies, window)):
             if len(at):
                 breaks = np.flatnonzero(np.diff(at) > 1)
-                rows += [(digest, int(a), int(b) + window) for a, b in
+                rows += [(*name, int(a), int(b) + window) for a, b in
                          zip(at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)])]
-        columns = list(zip(*rows)) or [()] * 3
+        columns = list(zip(*rows)) or [()] * 4
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.int32(), pa.int32()))],
-            names=["digest", "first", "last"])
+            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+            names=["mark", "digest", "first", "last"])
 
     def run(batches):
-        digests, bodies, group, last = [], [], 0, None
+        names, bodies, last = [], [], None
         for batch in batches:
             for mark, digest, body in zip(*(batch.column(c).to_pylist() for c in ("mark", "digest", "body"))):
                 if mark != last:
                     if len(bodies) >= COLLECTION:
-                        yield ranges(digests, bodies)
-                        digests, bodies = [], []
+                        yield ranges(names, bodies)
+                        names, bodies = [], []
                     last = mark
-                digests.append(digest)
+                names.append((mark, digest))
                 bodies.append(body)
-        yield ranges(digests, bodies)
+        yield ranges(names, bodies)
     return run
 
 
@@ -104,23 +104,30 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     Equal keys must have equal bodies."""
     gram = gram or max(1, 8 * window // 25)
     marks = written(spark, _marked(units, window, gram), "marks")
-    kinds = marks.groupBy("digest").agg(F.count("*").alias("n"), F.min("mark").alias("mark"),
-                                        F.min(F.struct("key", "at", "size")).alias("one"))
+    # Most marks occur once.  Only the others' pieces go any further.
+    often = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    rows = written(spark, marks.join(often, "mark"), "shared-marks")
+    kinds = rows.groupBy("mark", "digest").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "size")).alias("one"))
     crowds = kinds.groupBy("mark").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    shared = (kinds.join(crowds, "mark").select("mark", "rivals", "digest", "one.*")
-              .join(units.select("key", "body").dropDuplicates(["key"]), "key")
+    rivals = written(spark, kinds.join(crowds, "mark").select("mark", "rivals", "digest", "one.*"), "rivals")
+    shared = (rivals.join(units.select("key", "body").dropDuplicates(["key"]), "key")
               .select("mark", "rivals", "digest", F.expr("substring(body, at + 1, size)").alias("body")))
-    found = kinds.where("n > 1").select("digest", F.lit(0).alias("first"), F.col("one.size").alias("last"))
-    small = shared.where(F.col("rivals") <= CROWD).drop("rivals")
-    found = found.unionByName(small.repartition("mark").sortWithinPartitions("mark")
-                              .mapInArrow(_compare(window), "digest binary, first int, last int"))
-    if gram < window and not crowds.where(F.col("rivals") > CROWD).isEmpty():
-        crowded = written(spark, shared.where(F.col("rivals") > CROWD).select(
-            F.col("digest").alias("key"), "body").dropDuplicates(["key"]), "crowded")
+    found = kinds.where("n > 1").select("mark", "digest", F.lit(0).alias("first"), F.col("one.size").alias("last"))
+    crowded = F.col("rivals") > CROWD
+    deeper = gram < window and not rivals.where(crowded).isEmpty()
+    if deeper:
+        shared = written(spark, shared, "pieces")
+    found = found.unionByName(
+        shared.where(~crowded).drop("rivals").repartition("mark").sortWithinPartitions("mark")
+        .mapInArrow(_compare(window), "mark long, digest long, first int, last int"))
+    if deeper:
         finer = 24 * window // 25 if gram < 24 * window // 25 else window
-        found = found.unionByName(repeated_ranges(spark, crowded, window, finer).withColumnRenamed("key", "digest"))
-    return marks.join(found, "digest").select("key", (F.col("at") + F.col("first")).alias("first"),
-                                              (F.col("at") + F.col("last")).alias("last"))
+        inner = shared.where(crowded).select(F.concat_ws(":", "mark", "digest").cast("binary").alias("key"), "body")
+        name = F.split(F.col("key").cast("string"), ":")
+        found = found.unionByName(repeated_ranges(spark, inner, window, finer).select(
+            name[0].cast("long").alias("mark"), name[1].cast("long").alias("digest"), "first", "last"))
+    return rows.join(found, ["mark", "digest"]).select("key", (F.col("at") + F.col("first")).alias("first"),
+                                                       (F.col("at") + F.col("last")).alias("last"))
 
 
 def _keep(body: bytes, packed: list | None) -> tuple[bytes, int, int]:
