@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import language, packing, pages, quality, repeats, simhash, toxicity
+from canopy.llm import language, nearest, packing, pages, quality, repeats, segment, simhash, toxicity
 from canopy.llm.rows import remainder
 from canopy.sources.tables import read_table
 
@@ -80,3 +80,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     return pages.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.top_k(spark, vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece count, digest and round trip of every document's encoding."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return segment.encode_pieces(docs, f"{folder}/piece_bpe_32k.model", keep_ids=False).drop("text")

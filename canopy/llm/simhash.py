@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,7 +174,7 @@ def near_links(spark: SparkSession, prints: DataFrame, distance: int = 3) -> Dat
     def compare(batches):
         for batch in batches:
             buckets = batch.column("rows")
-            flat, ends = buckets.flatten().to_numpy(zero_copy_only=False), np.cumsum(pa.compute.list_value_length(buckets).to_numpy(zero_copy_only=False))
+            flat, ends = buckets.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.list_value_length(buckets).to_numpy(zero_copy_only=False))
             a, b = _links_of(np.split(flat, ends[:-1]), distance)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
