@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from canopy.functions import jsonvals as J
 
 DIGITS = r"^[0-9]+$"
+# Epoch seconds of the years 1 to 9999; other instants are invalid.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 # An ISO date, optionally followed by a time part; guards against Spark's
 # special strings such as 'yesterday' or 'now' that a plain cast accepts.
 ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}.*)?$"
@@ -29,8 +31,10 @@ def event_time(v: Column, key: str = "timestamp") -> Column:
     t = J.type_of(v, key)
     seconds = F.try_variant_get(v, J.path_of(key), "decimal(24,6)")
     text = J.string(v, key)
-    from_seconds = F.timestamp_micros(F.try_multiply(seconds, F.lit(1000000)).cast("bigint"))
-    from_millis = F.timestamp_millis(text.try_cast("bigint"))
+    millis = text.try_cast("bigint")
+    from_seconds = F.when(seconds.between(FIRST_SECOND, LAST_SECOND),
+                          F.timestamp_micros(F.try_multiply(seconds, F.lit(1000000)).try_cast("bigint")))
+    from_millis = F.when(millis.between(1000 * FIRST_SECOND, 1000 * LAST_SECOND), F.timestamp_millis(millis))
     return (F.when(t.rlike(J.NUMERIC_TYPES), from_seconds)
             .when((t == "STRING") & text.rlike(DIGITS), from_millis)
             .when(t == "STRING", iso_instant(text)))

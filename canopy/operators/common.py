@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 31, 0, 0, 0)
 
-# A dimension side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def ts_lit(value) -> Column:
     """A timestamp literal from a datetime or ISO text, read in UTC."""
@@ -30,18 +27,9 @@ def date_lit(value) -> Column:
     return F.to_date(F.lit(value))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when
-    its row count is proven small; otherwise a shuffle join, where adaptive
-    execution splits skewed keys."""
-    if fits_broadcast(dim, max_rows):
-        dim = F.broadcast(dim)
+def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a fact table to a smaller one.  Spark broadcasts the smaller side
+    where its size in bytes allows; otherwise adaptive execution splits skewed keys."""
     return fact.join(dim, on=on, how=how)
 
 

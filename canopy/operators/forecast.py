@@ -38,7 +38,7 @@ def harvest_forecast(wide: DataFrame, as_of=DEFAULT_AS_OF, base: float = 10.0,
     cond = recent.groupBy("farm_id", "zone_id").agg(
         F.avg("air_temp_internal").alias("t"), F.avg("air_humidity").alias("rh"),
         F.avg("light_intensity_ppfd").alias("ppfd"), F.count(F.lit(1)).alias("n"))
-    gdd = degree_days(wide, as_of, base, gdd_days).select("farm_id", "zone_id", F.col("gdd").alias("g"))
+    gdd = degree_days(wide, as_of, base, gdd_days, zero_total=280.0).select("farm_id", "zone_id", F.col("gdd").alias("g"))
     df = cond.join(gdd, ["farm_id", "zone_id"], "left")
     g = F.coalesce(F.col("g"), F.lit(14.0 * gdd_days))
     vpd = climate.vpd(F.col("t"), F.col("rh"))

@@ -76,9 +76,10 @@ def growth_rates(wide: DataFrame, keys: list[str] | None = None, bucket: str = "
     return df.select(*keys, "timestamp", "lineage_uuid", rgr.alias("rgr"), nar.alias("nar"))
 
 
-def degree_days(wide: DataFrame, as_of=DEFAULT_AS_OF, base: float = 10.0, days: int = 20) -> DataFrame:
+def degree_days(wide: DataFrame, as_of=DEFAULT_AS_OF, base: float = 10.0, days: int = 20,
+                zero_total: float | None = None) -> DataFrame:
     """Growing degree days per zone over the last ``days`` from daily means;
-    a zero total falls back to 14 per covered day."""
+    a zero total falls back to ``zero_total``, or to 14 per covered day."""
     end = ts_lit(as_of)
     df = wide.where((F.col("timestamp") >= end - F.expr(f"INTERVAL {days} DAYS"))
                     & (F.col("timestamp") < end) & F.col("air_temp_internal").isNotNull())
@@ -87,7 +88,7 @@ def degree_days(wide: DataFrame, as_of=DEFAULT_AS_OF, base: float = 10.0, days:
     daily = daily.withColumn("gdd_day", F.greatest(F.lit(0.0), F.col("t_mean") - base))
     z = daily.groupBy("farm_id", "zone_id").agg(
         F.sum("gdd_day").alias("__gdd"), F.count(F.lit(1)).cast("int").alias("days_covered"))
-    gdd = F.when(F.col("__gdd") == 0, F.lit(14.0) * F.col("days_covered")).otherwise(F.col("__gdd"))
+    gdd = F.when(F.col("__gdd") == 0, F.lit(14.0) * F.col("days_covered") if zero_total is None else F.lit(zero_total)).otherwise(F.col("__gdd"))
     return z.select("farm_id", "zone_id", gdd.alias("gdd"), "days_covered",
                     (gdd / F.col("days_covered")).alias("daily_gdd"))
 

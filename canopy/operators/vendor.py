@@ -71,7 +71,7 @@ def normalise_vendor_records(messages: DataFrame) -> DataFrame:
     a = VENDOR_ALIASES
 
     def num(col, cast="double"):
-        return J.first_present(v, a[col], J.number).cast(cast).alias(col)
+        return J.first_present(v, a[col], J.number).try_cast(cast).alias(col)
 
     def text(col):
         return J.first_present(v, a[col], J.string).alias(col)
@@ -102,7 +102,7 @@ def conformed_columns(as_of=DEFAULT_AS_OF, keep_nulls: bool = False) -> list[Col
         value = J.first_present(v, a[col], J.number)
         if not keep_nulls:
             value = F.coalesce(value, F.lit(0))
-        return value.cast(cast).alias(col)
+        return value.try_cast(cast).alias(col)
 
     def text(col):
         return F.coalesce(J.first_present(v, a[col], J.string), F.lit("")).alias(col)
@@ -112,7 +112,7 @@ def conformed_columns(as_of=DEFAULT_AS_OF, keep_nulls: bool = False) -> list[Col
         return F.when(value.isin(allowed), value).otherwise(F.lit(default)).alias(col)
     ts = F.coalesce(J.first_present(v, a["timestamp"], _iso), ts_lit(as_of))
     harvest = F.coalesce(J.string(v, "expected_harvest_date").try_cast("date"), date_lit(DEFAULT_HARVEST_DATE))
-    level = F.coalesce(J.first_present(v, a["level_index"], J.number).cast("int"), F.lit(1))
+    level = F.coalesce(J.first_present(v, a["level_index"], J.number).try_cast("int"), F.lit(1))
     return [ts.alias("timestamp"), text("farm_id"), text("rack_id"),
             text("module_id"), level.alias("level_index"), num("air_temp_internal"), num("air_humidity"),
             num("co2_level_ambient", "int"), num("light_intensity_ppfd"), num("water_ph"),

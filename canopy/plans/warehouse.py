@@ -167,14 +167,6 @@ def recipe_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.recipe_health(_wide(spark, data_dir), read_table(spark, data_dir, "recipe_targets"))
 
 
-def crop_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.crop_indicators(_wide(spark, data_dir), measures.stage_constants(spark))
-
-
-def risk_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.risk_and_cost(_wide(spark, data_dir))
-
-
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_weather(_wide(spark, data_dir), read_table(spark, data_dir, "weather_hourly"))
 

@@ -9,6 +9,9 @@ read line by line with ``lines=True``, which keeps files splittable.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +56,53 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = False) -> tu
 def records_as(records: DataFrame, schema: str) -> DataFrame:
     """Records parsed into a typed struct with ``from_json``."""
     return records.select("source_file", F.from_json("record", schema).alias("r")).select("source_file", "r.*")
+
+
+def file_records(content: str | None) -> list[dict] | None:
+    """Objects in a file's text: one object, an array of objects, or one object
+    a line.  None if any part of it is something else."""
+    def objects(value) -> list[dict] | None:
+        rows = value if isinstance(value, list) else [value]
+        return rows if all(isinstance(r, dict) for r in rows) else None
+
+    try:
+        return objects(json.loads(content or ""))
+    except ValueError:
+        lines = [line for line in (content or "").split("\n") if line.strip()]
+    try:
+        rows = [json.loads(line) for line in lines]
+    except ValueError:
+        return None
+    return rows if rows and all(isinstance(r, dict) for r in rows) else None
+
+
+def landed_records(files: DataFrame) -> DataFrame:
+    """Light readings of landed files (file_id, content), one row per record.
+    Unreadable files give no rows; ``unreadable_files`` lists them."""
+    def text(value):
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    def number(value):
+        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+
+    def run(batches):
+        for batch in batches:
+            rows = [(name, i, text(r.get("device_id")), text(r.get("measured_at")), number(r.get("ppfd")),
+                     number(r.get("red_blue_ratio")))
+                    for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                    for i, r in enumerate(file_records(content) or ())]
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.float64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[
+                "file_id", "record_index", "device_id", "measured_at", "ppfd", "red_blue_ratio"])
+    return files.select("file_id", "content").mapInArrow(
+        run, "file_id long, record_index int, device_id string, measured_at string, ppfd double, red_blue_ratio double")
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Rows of ``files`` whose text holds no readable records."""
+    def run(batches):
+        for batch in batches:
+            bad = [file_records(c) is None for c in batch.column(batch.schema.get_field_index("content")).to_pylist()]
+            yield batch.filter(pa.array(bad, pa.bool_()))
+    return files.mapInArrow(run, files.schema)
