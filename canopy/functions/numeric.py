@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 
 def round_half(x: Column | str, digits: int = 0) -> Column:
-    """Round a double to ``digits`` places, half away from zero, on its
-    binary value: 13.085 (stored as 13.08499…) gives 13.08, as in Python
-    and most SQL engines.  Spark's ``round`` rounds the shortest decimal text
-    of the double instead, which turns such values up."""
+    """Round a double to ``digits`` places, half away from zero.  The
+    product with the power of ten is rounded, so 13.085 gives 13.09 and 2.675
+    gives 2.68, though both doubles lie just below these decimals."""
     if isinstance(x, str):
         x = F.col(x)
     p = float(10 ** digits)
