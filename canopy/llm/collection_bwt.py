@@ -103,7 +103,7 @@ def _common(transform: np.ndarray, prefixes: np.ndarray, at: np.ndarray, symbols
         least[open_] = running[np.arange(len(open_)), np.where(hit, first, -1)]
         low[open_] = running[:, -1]
         open_ = open_[~hit & (running[:, -1] > FLOOR)]
-        gone, width = gone + width, min(4 * width, 512)
+        gone, width = gone + width, min(4 * width, max(512, (1 << 18) // max(1, len(open_))))
     return least
 
 
