@@ -39,18 +39,24 @@ def _least(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes if have == width else np.minimum(hashes[:have - width], hashes[width - have:])
 
 
-def cut(body: bytes, window: int, gram: int) -> list[tuple[int, int, int]]:
-    """(start, size, mark) of the pieces of a text.  Each string of ``window``
-    bytes starts in the strings of exactly one piece; shorter texts have none."""
+def cut(body: bytes, window: int, gram: int) -> list[tuple[int, int, int, bool]]:
+    """(start, size, mark, loop) of the pieces of a text.  Each string of
+    ``window`` bytes starts in the strings of exactly one piece; shorter texts
+    have none.  Only a piece that holds the gram of its mark more than once
+    (``loop``) can repeat a string within itself."""
     if len(body) < window:
         return []
     width = window - gram + 1
-    marks = _least(gram_hashes(np.frombuffer(body, np.uint8), gram), width).view(np.int64)
+    hashes = gram_hashes(np.frombuffer(body, np.uint8), gram)
+    marks = _least(hashes, width).view(np.int64)
+    hashes = hashes.view(np.int64)
     ends = np.append(np.flatnonzero(marks[1:] != marks[:-1]) + 1, len(marks))
     out, start = [], 0
     for end in ends.tolist():
         for at in range(start, end, width):
-            out.append((at, min(at + width, end) - at + window - 1, int(marks[start])))
+            size, mark = min(at + width, end) - at + window - 1, marks[start]
+            loop = np.count_nonzero(hashes[at:at + size - gram + 1] == mark) > 1
+            out.append((at, size, int(mark), loop))
         start = end
     return out
 
@@ -60,20 +66,52 @@ def _marked(units: DataFrame, window: int, gram: int) -> DataFrame:
         for part in pieces(batches, "body"):
             rows = []
             for key, body in zip(part.column("key").to_pylist(), part.column("body").to_pylist()):
-                rows += [(key, at, size, mark, xxhash.xxh3_64_intdigest(body[at:at + size]) - (1 << 63))
-                         for at, size, mark in cut(body, window, gram)]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+                rows += [(key, at, size, mark, loop, xxhash.xxh3_64_intdigest(body[at:at + size]) - (1 << 63))
+                         for at, size, mark, loop in cut(body, window, gram)]
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["key", "at", "size", "mark", "digest"])
-    return units.select("key", "body").mapInArrow(run, "key binary, at int, size int, mark long, digest long")
+                                             names=["key", "at", "size", "mark", "loop", "digest"])
+    return units.select("key", "body").mapInArrow(
+        run, "key binary, at int, size int, mark long, loop boolean, digest long")
+
+
+def _by_mark(batches):
+    """(mark, digests, bodies) of the pieces with one mark, which come in a row."""
+    last, digests, bodies = None, [], []
+    for batch in batches:
+        for mark, digest, body in zip(*(batch.column(c).to_pylist() for c in ("mark", "digest", "body"))):
+            if mark != last and bodies:
+                yield last, digests, bodies
+                digests, bodies = [], []
+            last = mark
+            digests.append(digest)
+            bodies.append(body)
+    if bodies:
+        yield last, digests, bodies
+
+
+def fold(mark: int, bodies: list[bytes], gram: int, code: bytes) -> list[bytes] | None:
+    """The pieces of a mark with ``code`` in place of the gram that gives the mark.
+
+    All strings to compare hold that gram, so they are equal if they are equal
+    without it.  None where a piece holds it twice, as in text that repeats
+    with a short period: the place would be ambiguous.
+    """
+    folded = []
+    for body in bodies:
+        at = np.flatnonzero(gram_hashes(np.frombuffer(body, np.uint8), gram).view(np.int64) == mark)
+        if len(at) != 1 or code[:1] in body:
+            return None
+        folded.append(body[:at[0]] + code + body[at[0] + gram:])
+    return folded
 
 
-def _compare(window: int):
+def _compare(window: int, gram: int):
     """Repeated ranges of the pieces in a partition that is sorted by mark."""
-    def ranges(names: list, bodies: list) -> pa.RecordBatch:
+    def ranges(names: list, bodies: list, length: int) -> pa.RecordBatch:
         rows = []
-        for name, at in zip(names, repeated_windows(bodies, window)):
+        for name, at in zip(names, repeated_windows(bodies, length)):
             if len(at):
                 breaks = np.flatnonzero(np.diff(at) > 1)
                 rows += [(*name, int(a), int(b) + window) for a, b in
@@ -84,17 +122,21 @@ def _compare(window: int):
             names=["mark", "digest", "first", "last"])
 
     def run(batches):
-        names, bodies, last = [], [], None
-        for batch in batches:
-            for mark, digest, body in zip(*(batch.column(c).to_pylist() for c in ("mark", "digest", "body"))):
-                if mark != last:
-                    if len(bodies) >= COLLECTION:
-                        yield ranges(names, bodies)
-                        names, bodies = [], []
-                    last = mark
-                names.append((mark, digest))
-                bodies.append(body)
-        yield ranges(names, bodies)
+        # One collection of folded pieces and one of whole pieces fill up side by side.
+        waiting = {window - gram + 3: ([], []), window: ([], [])}
+        for mark, digests, bodies in _by_mark(batches):
+            # 0xFF is no byte of UTF-8; the number keeps marks of a collection apart.
+            code = b"\xff" + len(waiting[window - gram + 3][0]).to_bytes(2, "big")
+            folded = fold(mark, bodies, gram, code) if gram > 3 else None
+            length = window if folded is None else window - gram + 3
+            names, members = waiting[length]
+            names += [(mark, digest) for digest in digests]
+            members += folded or bodies
+            if len(members) >= COLLECTION:
+                yield ranges(names, members, length)
+                waiting[length] = [], []
+        for length, (names, members) in waiting.items():
+            yield ranges(names, members, length)
     return run
 
 
@@ -102,13 +144,16 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     """(key, first, last): byte ranges of ``units`` (key, body) that strings of
     ``window`` bytes cover which also start elsewhere.  Ranges may overlap.
     Equal keys must have equal bodies."""
-    gram = gram or max(1, 8 * window // 25)
+    gram = gram or max(1, 3 * window // 5)
     marks = written(spark, _marked(units, window, gram), "marks")
     # Most marks occur once.  Only the others' pieces go any further.
-    often = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    often = (marks.groupBy("mark").agg(F.count("*").alias("n"), F.max("loop").alias("loop"))
+             .where("n > 1 or loop").select("mark"))
     rows = written(spark, marks.join(often, "mark"), "shared-marks")
-    kinds = rows.groupBy("mark", "digest").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "size")).alias("one"))
-    crowds = kinds.groupBy("mark").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    kinds = rows.groupBy("mark", "digest").agg(F.count("*").alias("n"), F.max("loop").alias("loop"),
+                                               F.min(F.struct("key", "at", "size")).alias("one"))
+    crowds = (kinds.groupBy("mark").agg(F.count("*").alias("rivals"), F.max("loop").alias("loop"))
+              .where("rivals > 1 or loop").drop("loop"))
     rivals = written(spark, kinds.join(crowds, "mark").select("mark", "rivals", "digest", "one.*"), "rivals")
     shared = (rivals.join(units.select("key", "body").dropDuplicates(["key"]), "key")
               .select("mark", "rivals", "digest", F.expr("substring(body, at + 1, size)").alias("body")))
@@ -117,9 +162,11 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     deeper = gram < window and not rivals.where(crowded).isEmpty()
     if deeper:
         shared = written(spark, shared, "pieces")
+    # Named, as the bytes alone would suggest too few tasks for this much work.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = found.unionByName(
-        shared.where(~crowded).drop("rivals").repartition("mark").sortWithinPartitions("mark")
-        .mapInArrow(_compare(window), "mark long, digest long, first int, last int"))
+        shared.where(~crowded).drop("rivals").repartition(tasks, "mark").sortWithinPartitions("mark")
+        .mapInArrow(_compare(window, gram), "mark long, digest long, first int, last int"))
     if deeper:
         finer = 24 * window // 25 if gram < 24 * window // 25 else window
         inner = shared.where(crowded).select(F.concat_ws(":", "mark", "digest").cast("binary").alias("key"), "body")

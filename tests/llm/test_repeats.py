@@ -44,7 +44,7 @@ def test_transform_finds_all_repeats(seed):
 def test_removal_matches_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(4)
-    texts = [t.decode() for t in made_up_texts(rng, 60)] + ["é" * 40, "x" * 70, "", None, "short"]
+    texts = [t.decode() for t in made_up_texts(rng, 60)] + ["é" * 40, "x" * 70, "", None, "short", "start " + "period " * 6 + "end"]
     texts += [texts[0], texts[3] + texts[5], "é" * 25]
     docs = spark.createDataFrame([(i, t, "y") for i, t in enumerate(texts)], "doc_id long, text string, KEPT string")
     got = repeats.remove_repeats(spark, docs, window=25)
