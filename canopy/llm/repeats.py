@@ -14,6 +14,8 @@ fit one task, and nothing is left out.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -65,15 +67,15 @@ def _marked(units: DataFrame, window: int, gram: int) -> DataFrame:
     def run(batches):
         for part in pieces(batches, "body"):
             rows = []
-            for key, body in zip(part.column("key").to_pylist(), part.column("body").to_pylist()):
-                rows += [(key, at, size, mark, loop, xxhash.xxh3_64_intdigest(body[at:at + size]) - (1 << 63))
+            for key, copies, body in zip(*(part.column(c).to_pylist() for c in ("key", "copies", "body"))):
+                rows += [(key, copies, at, size, mark, loop, xxhash.xxh3_64_intdigest(body[at:at + size]) - (1 << 63))
                          for at, size, mark, loop in cut(body, window, gram)]
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.int64())
+            columns = list(zip(*rows)) or [()] * 7
+            kinds = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["key", "at", "size", "mark", "loop", "digest"])
-    return units.select("key", "body").mapInArrow(
-        run, "key binary, at int, size int, mark long, loop boolean, digest long")
+                                             names=["key", "copies", "at", "size", "mark", "loop", "digest"])
+    return units.select("key", "copies", "body").mapInArrow(
+        run, "key binary, copies long, at int, size int, mark long, loop boolean, digest long")
 
 
 def _by_mark(batches):
@@ -107,6 +109,23 @@ def fold(mark: int, bodies: list[bytes], gram: int, code: bytes) -> list[bytes]
     return folded
 
 
+def related(folded: list[bytes], length: int, code: bytes) -> list[int]:
+    """Which of the folded pieces of a mark can share a string of ``length`` bytes.
+
+    Such a string holds the code, and so one of a few slightly shorter strings
+    at fixed distances from it.  A piece that shares none of these is out.
+    """
+    step = max(1, length // 8)
+    size = length - step + 1
+    parts = []
+    for body in folded:
+        at = body.index(code)
+        parts.append({body[i:i + size] for i in range(at, max(-1, at + len(code) - length - 1), -step)
+                      if i + size <= len(body)})
+    seen = Counter(part for held in parts for part in held)
+    return [i for i, held in enumerate(parts) if any(seen[part] > 1 for part in held)]
+
+
 def _compare(window: int, gram: int):
     """Repeated ranges of the pieces in a partition that is sorted by mark."""
     def ranges(names: list, bodies: list, length: int) -> pa.RecordBatch:
@@ -126,12 +145,16 @@ def _compare(window: int, gram: int):
         waiting = {window - gram + 3: ([], []), window: ([], [])}
         for mark, digests, bodies in _by_mark(batches):
             # 0xFF is no byte of UTF-8; the number keeps marks of a collection apart.
-            code = b"\xff" + len(waiting[window - gram + 3][0]).to_bytes(2, "big")
+            number = len(waiting[window - gram + 3][0])
+            code = bytes((255, 64 + number // 64, 64 + number % 64))
             folded = fold(mark, bodies, gram, code) if gram > 3 else None
             length = window if folded is None else window - gram + 3
+            if folded:
+                picked = related(folded, length, code)
+                digests, folded = [digests[i] for i in picked], [folded[i] for i in picked]
             names, members = waiting[length]
             names += [(mark, digest) for digest in digests]
-            members += folded or bodies
+            members += bodies if folded is None else folded
             if len(members) >= COLLECTION:
                 yield ranges(names, members, length)
                 waiting[length] = [], []
@@ -141,21 +164,24 @@ def _compare(window: int, gram: int):
 
 
 def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: int | None = None) -> DataFrame:
-    """(key, first, last): byte ranges of ``units`` (key, body) that strings of
-    ``window`` bytes cover which also start elsewhere.  Ranges may overlap.
-    Equal keys must have equal bodies."""
+    """(key, ranges): byte ranges (first, last) of ``units`` that strings of
+    ``window`` bytes cover which also start elsewhere.  Ranges may overlap, and
+    a key may come several times.  ``units`` (key, copies, body) holds each
+    text once, with the number of its copies."""
     gram = gram or max(1, 3 * window // 5)
     marks = written(spark, _marked(units, window, gram), "marks")
     # Most marks occur once.  Only the others' pieces go any further.
-    often = (marks.groupBy("mark").agg(F.count("*").alias("n"), F.max("loop").alias("loop"))
+    often = (marks.groupBy("mark").agg(F.sum("copies").alias("n"), F.max("loop").alias("loop"))
              .where("n > 1 or loop").select("mark"))
     rows = written(spark, marks.join(often, "mark"), "shared-marks")
-    kinds = rows.groupBy("mark", "digest").agg(F.count("*").alias("n"), F.max("loop").alias("loop"),
+    kinds = rows.groupBy("mark", "digest").agg(F.sum("copies").alias("n"), F.max("loop").alias("loop"),
                                                F.min(F.struct("key", "at", "size")).alias("one"))
-    crowds = (kinds.groupBy("mark").agg(F.count("*").alias("rivals"), F.max("loop").alias("loop"))
-              .where("rivals > 1 or loop").drop("loop"))
+    # Where every piece of a mark recurs as a whole, there is nothing left to compare.
+    crowds = (kinds.groupBy("mark").agg(F.count("*").alias("rivals"), F.max("loop").alias("loop"),
+                                        F.min("n").alias("least"))
+              .where("least = 1 and (rivals > 1 or loop)").select("mark", "rivals"))
     rivals = written(spark, kinds.join(crowds, "mark").select("mark", "rivals", "digest", "one.*"), "rivals")
-    shared = (rivals.join(units.select("key", "body").dropDuplicates(["key"]), "key")
+    shared = (rivals.join(units.select("key", "body"), "key")
               .select("mark", "rivals", "digest", F.expr("substring(body, at + 1, size)").alias("body")))
     found = kinds.where("n > 1").select("mark", "digest", F.lit(0).alias("first"), F.col("one.size").alias("last"))
     crowded = F.col("rivals") > CROWD
@@ -169,12 +195,14 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
         .mapInArrow(_compare(window, gram), "mark long, digest long, first int, last int"))
     if deeper:
         finer = 24 * window // 25 if gram < 24 * window // 25 else window
-        inner = shared.where(crowded).select(F.concat_ws(":", "mark", "digest").cast("binary").alias("key"), "body")
+        inner = shared.where(crowded).select(F.concat_ws(":", "mark", "digest").cast("binary").alias("key"),
+                                             F.lit(1).cast("long").alias("copies"), "body")
         name = F.split(F.col("key").cast("string"), ":")
         found = found.unionByName(repeated_ranges(spark, inner, window, finer).select(
-            name[0].cast("long").alias("mark"), name[1].cast("long").alias("digest"), "first", "last"))
-    return rows.join(found, ["mark", "digest"]).select("key", (F.col("at") + F.col("first")).alias("first"),
-                                                       (F.col("at") + F.col("last")).alias("last"))
+            name[0].cast("long").alias("mark"), name[1].cast("long").alias("digest"), F.inline("ranges")))
+    found = found.groupBy("mark", "digest").agg(F.collect_set(F.struct("first", "last")).alias("found"))
+    return rows.join(found, ["mark", "digest"]).select("key", F.transform("found", lambda r: F.struct(
+        (F.col("at") + r["first"]).alias("first"), (F.col("at") + r["last"]).alias("last"))).alias("ranges"))
 
 
 def _keep(body: bytes, packed: list | None) -> tuple[bytes, int, int]:
@@ -204,9 +232,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", win
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     key: Column = F.unhex(F.md5(whole))
-    units = docs.select(key.alias("key"), whole.cast("binary").alias("body"))
-    cover = repeated_ranges(spark, units, window).groupBy(F.col("key").alias("__key")).agg(
-        F.collect_set(F.col("first").cast("long") * (1 << 32) + F.col("last")).alias("ranges"))
+    units = written(spark, docs.select(key.alias("key"), whole.cast("binary").alias("body"))
+                    .where(F.length("body") >= window)
+                    .groupBy("key").agg(F.count("*").alias("copies"), F.first("body").alias("body")), "texts")
+    cover = repeated_ranges(spark, units, window).select(F.col("key").alias("__key"), F.inline("ranges")).groupBy(
+        "__key").agg(F.collect_set(F.col("first").cast("long") * (1 << 32) + F.col("last")).alias("ranges"))
     joined = (docs.withColumn("__key", key).join(cover, "__key", "left")
               .withColumn("__body", F.struct(whole.cast("binary").alias("body"), "ranges")).drop("__key", "ranges"))
     fields = [("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()),
