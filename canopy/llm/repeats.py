@@ -168,7 +168,7 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     ``window`` bytes cover which also start elsewhere.  Ranges may overlap, and
     a key may come several times.  ``units`` (key, copies, body) holds each
     text once, with the number of its copies."""
-    gram = gram or max(1, 3 * window // 5)
+    gram = gram or max(1, 7 * window // 10)
     marks = written(spark, _marked(units, window, gram), "marks")
     # Most marks occur once.  Only the others' pieces go any further.
     often = (marks.groupBy("mark").agg(F.sum("copies").alias("n"), F.max("loop").alias("loop"))
