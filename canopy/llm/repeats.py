@@ -168,6 +168,9 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     ``window`` bytes cover which also start elsewhere.  Ranges may overlap, and
     a key may come several times.  ``units`` (key, copies, body) holds each
     text once, with the number of its copies."""
+    def one_range(first: Column, last: Column) -> Column:
+        return F.array(F.struct(first.alias("first"), last.alias("last"))).alias("ranges")
+
     gram = gram or max(1, 7 * window // 10)
     marks = written(spark, _marked(units, window, gram), "marks")
     # Most marks occur once.  Only the others' pieces go any further.
@@ -183,7 +186,7 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     rivals = written(spark, kinds.join(crowds, "mark").select("mark", "rivals", "digest", "one.*"), "rivals")
     shared = (rivals.join(units.select("key", "body"), "key")
               .select("mark", "rivals", "digest", F.expr("substring(body, at + 1, size)").alias("body")))
-    found = kinds.where("n > 1").select("mark", "digest", F.lit(0).alias("first"), F.col("one.size").alias("last"))
+    found = kinds.where("n > 1").select("mark", "digest", one_range(F.lit(0), F.col("one.size")))
     crowded = F.col("rivals") > CROWD
     deeper = gram < window and not rivals.where(crowded).isEmpty()
     if deeper:
@@ -192,15 +195,16 @@ def repeated_ranges(spark: SparkSession, units: DataFrame, window: int, gram: in
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = found.unionByName(
         shared.where(~crowded).drop("rivals").repartition(tasks, "mark").sortWithinPartitions("mark")
-        .mapInArrow(_compare(window, gram), "mark long, digest long, first int, last int"))
+        .mapInArrow(_compare(window, gram), "mark long, digest long, first int, last int")
+        .select("mark", "digest", one_range(F.col("first"), F.col("last"))))
     if deeper:
         finer = 24 * window // 25 if gram < 24 * window // 25 else window
         inner = shared.where(crowded).select(F.concat_ws(":", "mark", "digest").cast("binary").alias("key"),
                                              F.lit(1).cast("long").alias("copies"), "body")
         name = F.split(F.col("key").cast("string"), ":")
         found = found.unionByName(repeated_ranges(spark, inner, window, finer).select(
-            name[0].cast("long").alias("mark"), name[1].cast("long").alias("digest"), F.inline("ranges")))
-    found = found.groupBy("mark", "digest").agg(F.collect_set(F.struct("first", "last")).alias("found"))
+            name[0].cast("long").alias("mark"), name[1].cast("long").alias("digest"), "ranges"))
+    found = found.groupBy("mark", "digest").agg(F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("found"))
     return rows.join(found, ["mark", "digest"]).select("key", F.transform("found", lambda r: F.struct(
         (F.col("at") + r["first"]).alias("first"), (F.col("at") + r["last"]).alias("last"))).alias("ranges"))
 
@@ -235,8 +239,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", win
     units = written(spark, docs.select(key.alias("key"), whole.cast("binary").alias("body"))
                     .where(F.length("body") >= window)
                     .groupBy("key").agg(F.count("*").alias("copies"), F.first("body").alias("body")), "texts")
-    cover = repeated_ranges(spark, units, window).select(F.col("key").alias("__key"), F.inline("ranges")).groupBy(
-        "__key").agg(F.collect_set(F.col("first").cast("long") * (1 << 32) + F.col("last")).alias("ranges"))
+    cover = repeated_ranges(spark, units, window).groupBy(F.col("key").alias("__key")).agg(
+        F.flatten(F.collect_list(F.transform("ranges", lambda r: r["first"].cast("long") * (1 << 32) + r["last"])))
+        .alias("ranges"))
     joined = (docs.withColumn("__key", key).join(cover, "__key", "left")
               .withColumn("__body", F.struct(whole.cast("binary").alias("body"), "ranges")).drop("__key", "ranges"))
     fields = [("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()),
