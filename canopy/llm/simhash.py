@@ -138,7 +138,8 @@ def _links_of(values: list[np.ndarray], distance: int) -> tuple[np.ndarray, np.n
     a, b = [], []
     for v in values:
         v = np.sort(v)
-        near = np.bitwise_count(v[:, None] ^ v[None]) <= distance
+        bits = v.view(np.uint64)  # of a signed number, only the magnitude's bits are counted
+        near = np.bitwise_count(bits[:, None] ^ bits[None]) <= distance
         np.fill_diagonal(near, False)
         if not near.any():
             continue

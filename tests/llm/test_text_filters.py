@@ -48,9 +48,10 @@ def test_simhash_votes_over_shingles():
 def test_links_match_brute_force(spark, monkeypatch, bucket):
     monkeypatch.setattr(simhash, "BUCKET", bucket)
     rng = np.random.default_rng(3)
-    centres = rng.integers(0, 2**63, 12)
-    values = {int(c) ^ (1 << int(a)) ^ (1 << int(b)) for c in centres for a, b in rng.integers(0, 63, (12, 2))}
-    values = sorted(values | {0, 1, 7, 15})
+    centres = rng.integers(-2**63, 2**63, 12)
+    values = {int(c) ^ simhash._mask({a, b}) for c in centres for a, b in rng.integers(0, 64, (12, 2)).tolist()}
+    top = simhash._mask({63, 20})  # two bits from 0, one of them the sign
+    values = sorted(values | {0, 1, 7, 15, top})
     prints = spark.createDataFrame([(v,) for v in values], "simhash long")
     links = simhash.near_links(spark, prints, 3)
     assert all((a ^ b).bit_count() <= 64 for a, b in links.collect())
