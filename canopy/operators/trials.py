@@ -48,7 +48,12 @@ def experiment_summary(trials: DataFrame) -> DataFrame:
 
 
 def harmonise_trials(trials: DataFrame, lab: DataFrame) -> DataFrame:
-    """Climate logs and gas-exchange runs under the names of the stored wide records."""
+    """Climate logs, panel samples, measured leaves and gas-exchange runs under the
+    names of the wide records.
+
+    Aroma is the mean score of the notes as a share of the scale, biomass is in
+    grams.  Measures without a wide column keep their own names.
+    """
     at = F.try_to_timestamp(F.concat_ws(" ", F.col("date").cast("string"), "time"), F.lit("yyyyMMdd HH:mm:ss"))
     air = F.when(F.col("temp_c") < HOTTEST_AIR, F.col("temp_c"))
     climate = _once(trials, "environment").select(
@@ -56,10 +61,24 @@ def harmonise_trials(trials: DataFrame, lab: DataFrame) -> DataFrame:
         F.col("container").alias("parcel_id"), F.col("crop").alias("species_variety"),
         F.lower(F.trim("placement")).alias("placement"), air.alias("air_temp_internal"),
         F.col("humidity_pct").alias("air_humidity"), F.col("dew_point_c").alias("dew_point"))
+    scores = F.filter(F.array(*[f"{a}_aroma" for a in AROMAS]), lambda x: x.isNotNull())
+    aroma = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, x: total + x), 100 * F.size(scores))
+    tasted = lab.where(F.col("kind") == "sensory").select(
+        F.lit("sensory panel").alias("data_source_type"), "record_id", F.col("sample_name").alias("batch_id"),
+        F.regexp_replace("sample_name", r"-\d+$", "").alias("species_variety"),
+        aroma.alias("aroma_compounds_ratio"), "leaf_thickness")
+    leaves = lab.where(F.col("kind") == "leaf").select(
+        F.lit("leaf sample").alias("data_source_type"), "record_id", F.col("sample_name").alias("batch_id"),
+        F.lower(F.trim("treatment")).alias("treatment"), (1000 * F.col("leaf_mass_kg")).alias("fresh_biomass_est"),
+        F.try_divide("root_mass_kg", "leaf_mass_kg").alias("root_shoot_ratio"), "leaf_area_dm2",
+        F.col("water_use_efficiency").alias("wue_current"), "leaf_nitrogen_pct",
+        F.col("light_compensation").alias("light_compensation_point"))
     gas = lab.where(F.col("kind").isin("gas_dark", "gas_light")).select(
         F.lit("gas exchange").alias("data_source_type"), "record_id", F.col("cultivar").alias("species_variety"),
         F.col("conductance").alias("stomatal_conductance"), F.col("electron_transport").alias("photosynthetic_rate_max"))
-    return climate.unionByName(gas, allowMissingColumns=True)
+    for rows in (tasted, leaves, gas):
+        climate = climate.unionByName(rows, allowMissingColumns=True)
+    return climate
 
 
 def load_lab_tables(lab: DataFrame) -> DataFrame:

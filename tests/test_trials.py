@@ -33,3 +33,27 @@ def test_sensory_notes(spark):
     one, two = got.orderBy("record_id").collect()
     assert (one.top_notes, one.overall, one.intensity) == (["clove", "pepper", "grassy"], 100 / 3, 110 / 7)
     assert (two.top_notes, two.overall, two.intensity) == ([], None, None)
+
+
+def test_panel_samples_and_leaves_become_wide_records(spark):
+    trial = spark.createDataFrame([], "record_id long, kind string, date int, time string, container string, crop string, "
+                                  "placement string, temp_c double, humidity_pct double, dew_point_c double")
+    names = [*(f"{a}_aroma" for a in trials.AROMAS), "leaf_thickness", "leaf_mass_kg", "root_mass_kg", "leaf_area_dm2",
+             "water_use_efficiency", "leaf_nitrogen_pct", "light_compensation", "conductance", "electron_transport"]
+    rows = [{"record_id": 1, "kind": "sensory", "sample_name": "Thai Anise-27", "citrus_aroma": 20.0, "mint_aroma": 40.0,
+             "leaf_thickness": 29.0}, {"record_id": 2, "kind": "sensory"},
+            {"record_id": 3, "kind": "leaf", "sample_name": "LF-1", "treatment": "Dry ", "leaf_mass_kg": 0.5,
+             "root_mass_kg": 0.125, "leaf_area_dm2": 13.5, "water_use_efficiency": 5.5, "light_compensation": 28.0},
+            {"record_id": 4, "kind": "leaf", "leaf_mass_kg": 0.0, "root_mass_kg": 0.1},
+            {"record_id": 5, "kind": "gas_dark", "cultivar": "Thai Anise", "conductance": 0.25}]
+    lab = spark.createDataFrame(rows, "record_id long, kind string, sample_name string, treatment string, cultivar string, "
+                                + ", ".join(f"{n} double" for n in names))
+    got = trials.harmonise_trials(trial, lab).orderBy("record_id").collect()
+    assert [r.record_id for r in got] == [1, 2, 3, 4, 5]
+    panel, blank, leaf, massless, gas = got
+    assert (panel.batch_id, panel.species_variety, panel.aroma_compounds_ratio, panel.leaf_thickness) == (
+        "Thai Anise-27", "Thai Anise", 0.3, 29.0)
+    assert blank.aroma_compounds_ratio is None and massless.root_shoot_ratio is None
+    assert (leaf.batch_id, leaf.treatment, leaf.fresh_biomass_est, leaf.root_shoot_ratio, leaf.leaf_area_dm2,
+            leaf.wue_current, leaf.light_compensation_point) == ("LF-1", "dry", 500.0, 0.25, 13.5, 5.5, 28.0)
+    assert gas.stomatal_conductance == 0.25
