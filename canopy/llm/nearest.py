@@ -35,7 +35,8 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 class _Best:
-    """The k best (score, id) of each query so far, ties to the smaller id."""
+    """The k best (score, id) of each query so far, ties to the smaller id.
+    Equal pairs take one place."""
 
     def __init__(self, queries: int, k: int):
         self.k = k
@@ -44,8 +45,11 @@ class _Best:
 
     def add(self, q: int, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.append(self.scores[q], scores), np.append(self.ids[q], ids)
-        order = np.lexsort((ids, -scores))[:self.k]
-        self.scores[q], self.ids[q] = scores[order], ids[order]
+        order = np.lexsort((ids, -scores))
+        scores, ids = scores[order], ids[order]
+        new = np.append(True, (scores[1:] != scores[:-1]) | (ids[1:] != ids[:-1]))
+        kept = np.flatnonzero(new & (scores > -np.inf))[:self.k]
+        self.scores[q, :len(kept)], self.ids[q, :len(kept)] = scores[kept], ids[kept]
 
 
 def search_block(best: _Best, queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,

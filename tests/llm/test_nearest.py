@@ -26,3 +26,10 @@ def test_matches_brute_force(spark, monkeypatch, block):
     assert got == want
     assert nearest.top_k(spark, df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     assert nearest.top_k(spark, df.where("vec_id < 3"), F.col("vec_id") % 50 == 0).count() == 2
+
+
+def test_copies_of_a_neighbour_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, 0.0])] * 6 + [(i, [9.0 - i, 1.0]) for i in range(2, 8)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    got = nearest.top_k(spark, df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(i, i) for i in range(1, 6)]
