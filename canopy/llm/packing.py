@@ -15,6 +15,7 @@ global, so tails are never sorted or gathered.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -37,6 +38,12 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def load_added_tokens(path: str) -> dict[str, int]:
+    """Text -> id of the tokens that a tokenizer file adds to its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where the tails of each length go.
@@ -96,7 +103,7 @@ def plan_layout(histogram: dict[int, int], window: int, first: int = 0) -> Layou
     return Layout(np.array(sorted(slots), np.int64).reshape(-1, 5), rest, first)
 
 
-def _tokenised(docs: DataFrame, ranks, window: int, key: str, text: str) -> DataFrame:
+def _tokenised(docs: DataFrame, ranks, added: dict[str, int], window: int, key: str, text: str) -> DataFrame:
     """One row per piece: whole windows, and a tail with its ids."""
     kind = docs.schema[key].dataType
     schema = T.StructType([T.StructField(key, kind)] + [T.StructField(n, T.LongType()) for n in (
@@ -104,12 +111,12 @@ def _tokenised(docs: DataFrame, ranks, window: int, key: str, text: str) -> Data
 
     def run(batches):
         import tiktoken
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens=added)
         task, seen = TaskContext.get().partitionId(), Counter()
         for part in pieces(batches, text):
             of, rows = [], []
             for i, value in enumerate(part.column(text).to_pylist()):
-                ids = np.array(encoding.encode_ordinary(value or "") + [0], "<u4")
+                ids = np.array(encoding.encode(value or "", allowed_special="all") + [0], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window].tobytes()
                     n = len(piece) // 4
@@ -125,15 +132,16 @@ def _tokenised(docs: DataFrame, ranks, window: int, key: str, text: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int], window: int = 1024,
-         key: str = "doc_id", text: str = "text") -> DataFrame:
+         key: str = "doc_id", text: str = "text", added: dict[str, int] | None = None) -> DataFrame:
     """Pieces of all documents with their places.
 
-    A document is its tokens and a final id 0; a null text is empty.  Returns
+    A document is its tokens and a final id 0; a null text is empty.
+    Where a text holds one of the ``added`` tokens, it gets that token's id.  Returns
     ``key``, start, length, ids_crc32, doc_tokens, sequence_id and offset.
     Sequences hold ``window`` tokens without gaps; only the last may hold less.
     """
     shared = spark.sparkContext.broadcast(ranks)
-    cut = written(spark, _tokenised(docs, shared, window, key, text), "pieces")
+    cut = written(spark, _tokenised(docs, shared, added or {}, window, key, text), "pieces")
     counts = cut.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))

@@ -55,12 +55,13 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs``, tokenised and packed into sequences of 1024 tokens.
 
-    ``tokenizer_dir`` holds the rank file; it defaults to the environment
+    ``tokenizer_dir`` holds the rank and tokenizer files; it defaults to the environment
     variable TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = packing.load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
-    return packing.pack(spark, docs, ranks, window=1024)
+    added = packing.load_added_tokens(f"{folder}/byte_bpe_50k.json")
+    return packing.pack(spark, docs, ranks, window=1024, added=added)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

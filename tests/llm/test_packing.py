@@ -16,11 +16,11 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 def test_every_token_lies_in_one_place(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["leaf", "Basil", "12.5", "é", "über"]) for _ in range(rng.randrange(200)))
-             for _ in range(300)] + [None, "", "a\n\n  b", "x" * 3000]
+             for _ in range(300)] + [None, "", "a\n\n  b", "x" * 3000, "one  <|endoftext|> two<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(5, "twice", 0), (None, "none", 0)],
                                  "doc_id long, text string, offset int").repartition(5)
     ranks = packing.load_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
-    rows = packing.pack(spark, docs, ranks, window=64).collect()
+    rows = packing.pack(spark, docs, ranks, window=64, added=packing.load_added_tokens(f"{FOLDER}/byte_bpe_50k.json")).collect()
     model = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
     ids = {i: np.array(model.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in enumerate(texts)}
     found, sequences = defaultdict(list), defaultdict(list)
