@@ -9,6 +9,8 @@ of a batch are parsed side by side.
 from __future__ import annotations
 
 import re
+import sys
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,14 +20,23 @@ from pyspark.sql import types as T
 from canopy.llm.rows import append_columns
 
 LETTER = re.compile(r"[^\W\d_]")
-CODES = 0x2000
+#: Entries of a sample's transition table; larger ones are kept as sorted arcs.
+TABLE = 1 << 24
 #: Letters that one lane parses; a longer text takes several lanes.
 LANE = 2048
 
 
-def suffix_automaton(codes: list[int], kinds: int) -> np.ndarray:
-    """Transitions (state x symbol -> state) of all substrings; state 1 is the
-    start, 0 stands for none."""
+@cache
+def _letters() -> np.ndarray:
+    """1 for each code point that is a letter, else 0."""
+    found = np.zeros(sys.maxunicode + 1, np.int64)
+    found[[ord(c) for c in LETTER.findall("".join(map(chr, range(len(found)))))]] = 1
+    return found
+
+
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions (symbol -> state) of each state, for all substrings; state 1
+    is the start, 0 stands for none."""
     follow: list[dict[int, int]] = [{}, {}]
     length, link = [0, 0], [0, 0]
     last = 1
@@ -52,11 +63,35 @@ def suffix_automaton(codes: list[int], kinds: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.zeros((len(follow), kinds), np.int32)
-    for state, arcs in enumerate(follow):
-        if arcs:
-            table[state, list(arcs)] = list(arcs.values())
-    return table
+    return follow
+
+
+class Transitions:
+    """The suffix automaton of a sample, for many states at once."""
+
+    def __init__(self, codes: list[int], kinds: int):
+        follow = suffix_automaton(codes)
+        own = sorted(set(codes))
+        self._width = len(own) + 1
+        self._column = np.zeros(kinds, np.int64)  # 0: not in the sample
+        self._column[own] = np.arange(1, self._width)
+        start = np.repeat(np.arange(len(follow)), [len(arcs) for arcs in follow])
+        arcs = start * self._width + self._column[np.array([c for arcs in follow for c in arcs], np.int64)]
+        ends = np.array([end for arcs in follow for end in arcs.values()], np.int32)
+        self._arcs = None
+        if len(follow) * self._width <= TABLE:
+            self._ends = np.zeros(len(follow) * self._width, np.int32)
+            self._ends[arcs] = ends
+        else:
+            order = np.argsort(arcs)
+            self._arcs, self._ends = arcs[order], ends[order]
+
+    def step(self, states: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
+        wanted = states * self._width + self._column[symbols]
+        if self._arcs is None:
+            return self._ends[wanted]
+        at = np.minimum(np.searchsorted(self._arcs, wanted), len(self._arcs) - 1)
+        return np.where(self._arcs[at] == wanted, self._ends[at], 0)
 
 
 class CrossParser:
@@ -64,18 +99,15 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = sorted({c for s in samples.values() for c in s.lower() if ord(c) < CODES and LETTER.match(c)})
-        self._codes = np.zeros(CODES + 1, np.int64)  # 0: anything but a letter
-        self._codes[[ord(c) for c in map(chr, range(CODES)) if LETTER.match(c)] + [CODES]] = 1  # unseen letter
+        letters = sorted({c for s in samples.values() for c in s.lower() if LETTER.match(c)})
+        self._codes = _letters().copy()  # 0: anything but a letter, 1: unseen letter
         self._codes[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
-        self._kinds = len(letters) + 2
-        self._tables = [suffix_automaton([c for c in self.code(samples[x]).tolist() if c != 1], self._kinds).ravel()
-                        for x in self.languages]
+        self._samples = [Transitions(self.code(samples[x]).tolist(), len(letters) + 2) for x in self.languages]
 
     def code(self, text: str) -> np.ndarray:
         """Numbers of a text's letters; runs of anything else are one 0."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = self._codes[np.minimum(points, CODES)]
+        codes = self._codes[points]
         return codes[(codes > 0) | np.append(True, codes[:-1] > 0)[:len(codes)]]
 
     def phrases(self, texts: list[str]) -> np.ndarray:
@@ -90,16 +122,16 @@ class CrossParser:
             grid[:len(c), j] = c
         out = np.zeros((len(texts), len(self.languages)), np.int64)
         live = np.searchsorted(-sizes, -np.arange(len(grid)), "left")
-        for k, table in enumerate(self._tables):
+        for k, sample in enumerate(self._samples):
             state = np.ones(len(lanes), np.int64)
             count = np.ones(len(lanes), np.int64)
             for step, n in enumerate(live.tolist()):
                 symbols = grid[step, :n]
-                now = table[state[:n] * self._kinds + symbols]
+                now = sample.step(state[:n], symbols)
                 ended = np.flatnonzero(now == 0)
                 if len(ended):
                     count[ended] += 1
-                    now[ended] = table[self._kinds + symbols[ended]]
+                    now[ended] = sample.step(1, symbols[ended])
                 state[:n] = now
             np.add.at(out[:, k], of, count)
         return out

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from canopy.llm import language
 
 SYLLABLES = {"aa": ["lo", "mi", "ren", "ta"], "bb": ["sch", "ung", "ber", "ä"], "cc": ["tio", "mi", "que", "é"]}
@@ -20,7 +22,9 @@ def brute_phrases(sample, codes):
     return count
 
 
-def test_phrases_match_brute_force():
+@pytest.mark.parametrize("table", [language.TABLE, 0])
+def test_phrases_match_brute_force(monkeypatch, table):
+    monkeypatch.setattr(language, "TABLE", table)
     rng = random.Random(1)
     samples = {name: text(rng, name, 30) for name in SYLLABLES}
     parser = language.CrossParser(samples)
@@ -43,3 +47,10 @@ def test_held_out_texts(spark):
     assert all(0 <= s <= 1 for _, _, s in got)
     assert language.identify_language(docs, {}).where("lang_pred <> 'und'").count() == 0
     assert language.learn_samples(docs.limit(0)) == {}
+
+
+def test_scripts_beyond_the_latin_one():
+    # Made-up strings of common characters, not sentences.
+    samples = {"aa": "lomi renta", "ja": "これは木です。水をのむ", "ko": "나무와 물을 본다", "zh": "这是树木，我们喝水"}
+    counts = language.CrossParser(samples).phrases(["木です", "물을 본다", "我们喝水", "renta"])
+    assert [[row.index(min(row)), row.count(min(row))] for row in counts.tolist()] == [[1, 1], [2, 1], [3, 1], [0, 1]]
