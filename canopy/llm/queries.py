@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import language, nearest, packing, pages, quality, repeats, segment, simhash, toxicity
+from canopy.llm import (
+    byte_pairs, language, manifest, nearest, packing, pages, quality, repeats, segment, simhash, toxicity, whitening)
 from canopy.llm.rows import remainder
 from canopy.sources.tables import read_table
 
@@ -94,3 +95,28 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return segment.encode_pieces(docs, f"{folder}/piece_bpe_32k.model", keep_ids=False).drop("text")
+
+
+def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the documents with a checked proof for each.
+
+    A third of the rows arrives with its text in lower case, so that the check has
+    tampered rows to find.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = {"text": F.when(remainder("doc_id", 3) == 0, lower).otherwise(F.col("text"))}
+    return manifest.prove(spark, docs, ["doc_id", "source", "lang", "n_chars", "text"], received)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first eight principal components, whitened."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8, scale=1024, offset=100_000)
+
+
+def byte_pair_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count, digest of the ids and round trip of every document's byte-pair encoding."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ranks = packing.load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    return byte_pairs.encode_bytes(docs, ranks, keep_ids=False).drop("text")
