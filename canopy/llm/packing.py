@@ -142,6 +142,7 @@ def pack(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int], window:
     """
     shared = spark.sparkContext.broadcast(ranks)
     cut = written(spark, _tokenised(docs, shared, added or {}, window, key, text), "pieces")
+    shared.unpersist()
     counts = cut.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))

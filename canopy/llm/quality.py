@@ -155,13 +155,12 @@ def fit_rules(rows: dict[str, np.ndarray], poor: np.ndarray, least_precision: fl
 
 def learn_rules(docs: DataFrame, labels: DataFrame, most: int = 5000, min_words: int = 0) -> list[Rule]:
     """Rules from at most ``most`` labelled texts of each class (``quality``: 1 good, 0 poor)."""
-    sample = labelled_sample(docs, labels, "quality", most)
-    described = [(describe(t), y) for t, y in sample]
-    described = [(d, y) for d, y in described if d[0] >= min_words]
+    names = [name for name, _ in COUNTS + SHARES]
+    sample = with_statistics(labelled_sample(docs, labels, "quality", most)).where(F.col("n_words") >= min_words)
+    described = [(r[:-1], r[-1]) for r in sample.orderBy("doc_id").select(*names, "label").collect()]
     if not described:
         return []
     order = np.random.default_rng(0).permutation(len(described))
-    names = [name for name, _ in COUNTS + SHARES]
     table = np.array([described[i][0] for i in order], float)
     return fit_rules({n: table[:, i] for i, n in enumerate(names) if n in dict(SHARES)},
                      np.array([described[i][1] == 0 for i in order]))

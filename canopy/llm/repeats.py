@@ -226,10 +226,14 @@ def _keep(body: bytes, packed: list | None) -> tuple[bytes, int, int]:
     return left, len(body) - len(left), spans
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", window: int = 400) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", window: int = 400,
+                   as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary: the UTF-8 bytes left), ``n_bytes``,
     ``n_removed`` and ``n_spans``.
 
+    With ``as_text``, what is left replaces ``text`` instead of coming as ``kept``;
+    characters of which only a part is left go.
+
     A byte goes if a string of ``window`` bytes that covers it also starts at
     another place, in this text or any other.  Null texts count as empty.
     Copies of a text lose everything if they are ``window`` bytes or longer.
@@ -244,18 +248,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, text: str = "text", win
         .alias("ranges"))
     joined = (docs.withColumn("__key", key).join(cover, "__key", "left")
               .withColumn("__body", F.struct(whole.cast("binary").alias("body"), "ranges")).drop("__key", "ranges"))
-    fields = [("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()),
+    fields = [(text, T.StringType()) if as_text else ("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()),
               ("n_spans", T.LongType())]
 
     def compute(rows: list) -> list[list]:
         made = [(len(r["body"]), *_keep(r["body"], r["ranges"])) for r in rows]
-        return [[m[1] for m in made], [m[0] for m in made], [m[2] for m in made], [m[3] for m in made]]
+        kept = [m[1].decode("utf-8", "ignore") if as_text else m[1] for m in made]
+        return [kept, [m[0] for m in made], [m[2] for m in made], [m[3] for m in made]]
 
     return append_columns(joined, "__body", fields, compute).drop("__body")
-
-
-def as_text(cleaned: DataFrame, text: str = "text") -> DataFrame:
-    """What ``remove_repeats`` kept as the new ``text``.  Characters of which
-    only a part is left go."""
-    return append_columns(cleaned, "kept", [(text, T.StringType())],
-                          lambda rows: [[r.decode("utf-8", "ignore") for r in rows]])

@@ -20,7 +20,7 @@ ARROW = {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.DoubleType():
          T.StringType(): pa.string(), T.BinaryType(): pa.binary(), T.BooleanType(): pa.bool_()}
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20):
+def pieces(batches: Iterator[pa.RecordBatch], column: str | int, most_bytes: int = 8 << 20):
     """Cut Arrow batches so that ``column`` holds about ``most_bytes`` a piece:
     a task's memory then follows the longest text, not the batch size."""
     for batch in batches:
@@ -29,6 +29,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 <
         step = max(1, int(batch.num_rows * most_bytes / max(1, batch.column(column).nbytes)))
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
+    # The worker lives on for other tasks; what this one took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def append_columns(df: DataFrame, source: str, fields: list[tuple[str, T.DataType]],
@@ -40,15 +42,17 @@ def append_columns(df: DataFrame, source: str, fields: list[tuple[str, T.DataTyp
     """
     new = {name.lower() for name, _ in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
-    rows = df.select(*[F.col(f"`{f.name}`") for f in kept],
-                     F.col(f"`{source}`").alias("__source"))
+    names = [f.name for f in kept]
+    # A source that stays goes to the workers once.
+    at = names.index(source) if source in names else len(kept)
+    rows = df.select(*[F.col(f"`{c}`") for c in names + [source][:at == len(kept)]])
 
     def run(batches):
-        for part in pieces(batches, "__source"):
-            made = compute(part.column("__source").to_pylist())
+        for part in pieces(batches, at):
+            made = compute(part.column(at).to_pylist())
             arrays = [part.column(i) for i in range(len(kept))]
             arrays += [pa.array(values, ARROW[kind]) for values, (_, kind) in zip(made, fields)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in kept] + [n for n, _ in fields])
+            yield pa.RecordBatch.from_arrays(arrays, names=names + [n for n, _ in fields])
 
     schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in fields])
     return rows.mapInArrow(run, schema)
@@ -63,25 +67,33 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int,
-                    key: str = "doc_id", text: str = "text") -> list[tuple[str, int]]:
-    """Up to ``most`` labelled texts of each class, chosen by a hash of the key.
+                    key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, text and label of up to ``most`` documents of each class, chosen by a hash of the key.
 
     Only a model is fitted on them, so the sample is bounded however large the
-    tables grow.  A key with several labels counts as its highest; keys without
-    a label or a text are left out.
+    tables grow.  It is drawn from ``docs``: labels of other documents don't count.  A
+    key with several labels counts as its highest; keys without a label or a text
+    are left out, and of repeated keys the least text stays.
     """
     known = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-             .groupBy(key).agg(F.max(label).cast("int").alias("__label")))
+             .groupBy(key).agg(F.max(label).cast("int").alias("label")))
+    present = docs.where(F.col(text).isNotNull()).select(key).distinct().join(known, key)
     picked = None
     for value in (0, 1):
-        part = (known.where(F.col("__label") == value)
-                .orderBy(F.xxhash64(key), key).limit(most))
+        part = present.where(F.col("label") == value).orderBy(F.xxhash64(key), key).limit(most)
         picked = part if picked is None else picked.unionByName(part)
-    rows = (docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("__text"))
+    return (docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text"))
             .join(F.broadcast(picked), key)
-            .groupBy(key).agg(F.min(F.struct("__text", "__label")).alias("r"))
-            .select(key, "r.*").orderBy(key))
-    return [(r["__text"], r["__label"]) for r in rows.collect()]
+            .groupBy(key).agg(F.min(F.struct("text", "label")).alias("r")).select(key, "r.*"))
+
+
+def spread_out(text: str, chars: int, parts: int = 16) -> Column:
+    """``text``, or where it is longer than ``chars``, that many characters from
+    ``parts`` places that are spread evenly over it."""
+    size = F.length(text)
+    places = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.substring(
+        F.col(text), (i * (size - chars // parts) / (parts - 1)).cast("int") + 1, F.lit(chars // parts)))
+    return F.when(size > chars, F.array_join(places, "\n")).otherwise(F.col(text))
 
 
 def remainder(key: str | Column, parts: int) -> Column:

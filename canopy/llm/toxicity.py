@@ -23,14 +23,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from canopy.llm.rows import append_columns, labelled_sample
+from canopy.llm.rows import append_columns, labelled_sample, spread_out
 
 GRAM = 5
 WINDOW = 48
 #: Follows every window and ends both dictionaries, since the compressor finds
 #: no match in a block's last bytes.
 ANCHOR = bytes(range(128, 160))
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -179,6 +179,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return append_columns(docs, text, [("toxicity", T.DoubleType())], compute)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicityModel:
-    """Fit on at most ``most`` labelled texts of each class."""
-    return fit_toxicity(labelled_sample(docs, labels, "toxic", most))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000, chars: int = 32_000) -> ToxicityModel:
+    """Fit on at most ``most`` labelled texts of each class.  Of a text longer than
+    ``chars``, parts spread over all of it stand for the whole."""
+    sample = labelled_sample(docs, labels, "toxic", most).orderBy("doc_id").select(spread_out("text", chars), "label")
+    return fit_toxicity([tuple(r) for r in sample.collect()])
