@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import climate
 from canopy.operators.common import earliest_by, lookup_join, with_series_halo
+from canopy.operators.quantiles import interpolated
 
 STAGES = ["Semis", "Végétatif", "Bouton", "Récolte"]
 GRADES = ["Premium", "Standard", "Rejet"]
@@ -112,14 +113,13 @@ def flag_iqr(wide: DataFrame, keys: list[str] | None = None,
              value: str = "air_temp_internal") -> DataFrame:
     """Flag values outside [q1 − 1.5·IQR, q3 + 1.5·IQR] of their group.
 
-    Quartiles are exact and interpolated (``percentile``), aggregated per group
-    with partial aggregation; the per-group bounds are a small table joined
+    Quartiles are exact and interpolated.  They are found by counting in ranges, so
+    a hot group never gathers its values; the bounds are a small table joined
     back to the rows.
     """
     keys = keys or ["farm_id", "rack_id"]
     rows = wide.where(F.col(value).isNotNull())
-    bounds = rows.groupBy(*keys).agg(
-        F.percentile(value, 0.25).alias("q1"), F.percentile(value, 0.75).alias("q3"))
+    bounds = interpolated(rows, keys, value, {"q1": 0.25, "q3": 0.75})
     df = lookup_join(rows, bounds, on=keys, how="inner")
     iqr = F.col("q3") - F.col("q1")
     outlier = (F.col(value) < F.col("q1") - 1.5 * iqr) | (F.col(value) > F.col("q3") + 1.5 * iqr)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for date/hour truncation, adaptive
 # execution so shuffle partition counts and skewed joins are re-planned at run
@@ -70,6 +70,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, which cuts its lineage."""
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module) -> None:
     """Serialise ``module``'s functions by value when Spark sends them to
     Python workers, so pandas functions run even where the package is not
