@@ -3,7 +3,7 @@ optimisation over a candidate grid and comparisons."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.numeric import round_half
@@ -151,33 +151,33 @@ def optimised_targets(targets: DataFrame, best: DataFrame, stage: str = "Végét
     return ch
 
 
-def recipe_comparison(documents: DataFrame, optimised: DataFrame) -> DataFrame:
-    """Initial versus optimised recipes, labelled ``plant (type)``.
+def recipe_score(temp: Column, ec: Column, dli: Column, coefficients: dict | None = None) -> Column:
+    """Score of a temperature, EC and light integral: the quantity that ``best_recipe`` maximises."""
+    k = {**DEFAULT_COEFFICIENTS, **(coefficients or {})}
+    return (k["w_t"] * (100 - k["k_t"] * F.pow(temp - k["c_t"], 2)) + k["w_e"] * (100 - k["k_e"] * F.pow(ec - k["c_e"], 2))
+            - k["p_dli"] * dli)
 
-    ``documents`` are the stored recipe documents (initial bands, the latest
-    version per recipe, first named stage); ``optimised`` holds per variety
-    the optimum (``opt_temp``, ``opt_ec``, ``opt_dli``, ``score``).  Per
-    recipe: the initial optimal temperature, EC and light integral, the
-    optimised ones, their gains, and the rank by optimised score; the label
-    counts recipes per plant.
+
+def recipe_comparison(documents: DataFrame) -> DataFrame:
+    """Initial and optimised recipes of each plant, labelled ``plant (type)``.
+
+    A recipe that was optimised at some time is of type "optimised".  Per label:
+    the number of recipes, the mean optimal values and score over all stages that
+    state them, the gain over the plant's initial recipes, and the rank by score.
     """
-    latest = documents.groupBy("recipe_id").agg(
-        F.max(F.struct("version", "plant_type", "variety", "stages")).alias("d"))
-    first = F.filter(F.col("d.stages"), lambda s: s["stage"].isNotNull())[0]
-    df = latest.select("recipe_id", F.col("d.plant_type").alias("plant_type"),
-                       F.col("d.variety").alias("variety"),
-                       first["temperature"]["optimal"].alias("init_temp"),
-                       first["ec"]["optimal"].alias("init_ec"), first["dli"]["optimal"].alias("init_dli"))
-    df = df.join(F.broadcast(optimised.withColumnRenamed("species_variety", "variety")), "variety", "left")
-    label = F.concat(F.initcap(F.lower("plant_type")), F.lit(" ("), F.col("variety"), F.lit(")"))
-    out = df.select("recipe_id", label.alias("label"), "init_temp", "opt_temp",
-                    (F.col("opt_temp") - F.col("init_temp")).alias("temp_change"), "init_ec", "opt_ec",
-                    (F.col("opt_ec") - F.col("init_ec")).alias("ec_change"), "init_dli", "opt_dli",
-                    (F.col("opt_dli") - F.col("init_dli")).alias("dli_change"), "score")
-    from pyspark.sql import Window
-    # One row per recipe document (a small, fixed catalogue): rank it whole.
-    w = Window.orderBy(F.col("score").desc_nulls_last(), F.col("recipe_id"))
-    return out.withColumn("rank", F.row_number().over(w))
+    stage = F.explode("stages")
+    kind = F.when(F.col("last_optimized").isNotNull(), "optimised").otherwise("initial")
+    rows = documents.select("recipe_id", F.initcap(F.trim("plant_type")).alias("plant"), kind.alias("type"), stage.alias("s")).select(
+        "recipe_id", "plant", "type", *[F.col(f"s.{c}.optimal").alias(c) for c in ("temperature", "ec", "dli")])
+    rows = rows.withColumn("score", recipe_score(F.col("temperature"), F.col("ec"), F.col("dli")))
+    means = rows.groupBy("plant", "type").agg(F.countDistinct("recipe_id").alias("recipes"),
+                                              *[F.avg(c).alias(f"mean_{c}") for c in ("temperature", "ec", "dli", "score")])
+    # One row per plant and type.
+    plant, by_score = Window.partitionBy("plant"), Window.orderBy(F.desc_nulls_last("mean_score"), "label")
+    initial = F.max(F.when(F.col("type") == "initial", F.col("mean_score"))).over(plant)
+    return (means.withColumns({"label": F.concat("plant", F.lit(" ("), "type", F.lit(")")), "score_gain": F.col("mean_score") - initial})
+            .select("label", "recipes", "mean_temperature", "mean_ec", "mean_dli", "mean_score", "score_gain",
+                    F.row_number().over(by_score).alias("rank")))
 
 
 def farm_efficiency(wide: DataFrame, targets: DataFrame) -> DataFrame:

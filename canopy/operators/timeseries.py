@@ -146,34 +146,54 @@ def trend_decline(wide: DataFrame, as_of=DEFAULT_AS_OF, value: str = "predicted_
         (F.col("mean_1d") < ratio * F.col("mean_7d")).alias("declining"))
 
 
-def ingest_service_health(status: DataFrame, bucket: str = "5 minutes",
-                          error_ratio_max: float = 0.05, p99_latency_max_s: float = 5.0) -> DataFrame:
-    """Five-minute ingest health from per-record outcomes.
-
-    ``status`` has ``received_at``, ``event_ts`` (null when unparsed) and
-    ``status`` (valid, dropped or dead).  Per bucket: records, rate per second,
-    error ratio (dropped + dead), p99 ingest latency (receive − event time,
-    percentile of the bucket) and three alarms.  Buckets with no records
-    between the first and last one appear with zero ingestion.
+def counter_increase(value: Column, before: Column) -> Column:
+    """How much a counter rose between two samples.  A lower value than before
+    means that its service restarted and counts from 0 again."""
+    return F.when(before.isNull(), None).when(value < before, value).otherwise(value - before)
+
+
+def bucket_quantile(bounds: Column, counts: Column, q: float) -> Column:
+    """A quantile from cumulative bucket counts, linear within its bucket.
+
+    ``bounds`` are the buckets' upper limits, ascending; the last count may belong to a
+    bucket without a limit, for which the greatest limit stands.  Null without counts.
+    """
+    total = F.element_at(counts, -1)
+    wanted = F.lit(q) * total
+    i = F.array_position(F.transform(counts, lambda c: c >= wanted), F.lit(True)).cast("int")
+    low, below = (F.when(i > 1, F.try_element_at(a, i - 1)).otherwise(F.lit(0)) for a in (bounds, counts))
+    within = F.try_divide(wanted - below, F.element_at(counts, i) - below)
+    return F.when(total > 0, F.when(i > F.size(bounds), F.element_at(bounds, -1)).otherwise(
+        low + (F.try_element_at(bounds, i) - low) * within))
+
+
+def ingest_service_health(samples: DataFrame, bucket: str = "5 minutes", error_ratio_max: float = 0.05,
+                          p99_latency_max_s: float = 5.0) -> DataFrame:
+    """Ingest rates and alarms per service and time bucket, from sampled counters.
+
+    ``samples``: service, sampled_at, records_total, errors_total, latency_bounds (seconds)
+    and latency_counts, all counted since the service started.  The first sample of a
+    service only sets its counters.  Columns: records, rate_per_s, error_ratio,
+    p99_latency_s and an alarm each for errors, no records at all, and latency.
     """
-    seconds = {"5 minutes": 300, "1 minute": 60, "1 hour": 3600}[bucket]
-    df = status.withColumns({
-        "bucket": F.window("received_at", bucket)["start"],
-        "latency_s": (F.unix_micros("received_at") - F.unix_micros("event_ts")) / F.lit(1e6),
-    })
-    g = df.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("status") != "valid").alias("errors"),
-        F.percentile_approx("latency_s", 0.99, 10000).alias("p99_latency_s"))
-    span = g.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    all_buckets = span.select(F.explode(F.sequence(
-        "lo", "hi", F.expr(f"INTERVAL {seconds} SECONDS"))).alias("bucket"))
-    out = all_buckets.join(g, "bucket", "left").fillna(0, ["records", "errors"])
-    ratio = F.when(F.col("records") > 0, F.col("errors") / F.col("records")).otherwise(0.0)
-    return out.select(
-        "bucket", "records", "errors",
-        (F.col("records") / F.lit(float(seconds))).alias("rate_per_s"),
-        ratio.alias("error_ratio"), "p99_latency_s",
-        (ratio > error_ratio_max).alias("error_alarm"),
-        (F.col("records") == 0).alias("zero_ingest_alarm"),
-        F.coalesce(F.col("p99_latency_s") > p99_latency_max_s, F.lit(False)).alias("latency_alarm"))
+    series = Window.partitionBy("service").orderBy("sampled_at")
+    before = {c: F.lag(c).over(series).alias(f"prior_{c}") for c in ("sampled_at", "records_total", "errors_total", "latency_counts")}
+    steps = samples.select("*", *before.values()).where(F.col("prior_sampled_at").isNotNull())
+    restarted = F.element_at("latency_counts", -1) < F.element_at("prior_latency_counts", -1)
+    latency = F.when(restarted, F.col("latency_counts")).otherwise(
+        F.zip_with("latency_counts", "prior_latency_counts", lambda now, then: now - then))
+    steps = steps.select(
+        "service", F.window("sampled_at", bucket)["start"].alias("bucket"), "latency_bounds", latency.alias("latency"),
+        ((F.unix_micros("sampled_at") - F.unix_micros("prior_sampled_at")) / 1e6).alias("seconds"),
+        *[counter_increase(F.col(f"{c}_total"), F.col(f"prior_{c}_total")).alias(c) for c in ("records", "errors")])
+    keys = ["service", "bucket"]
+    counts = (steps.select(*keys, F.posexplode("latency").alias("i", "c")).groupBy(*keys, "i").agg(F.sum("c").alias("c"))
+              .groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "c"))), lambda p: p["c"]).alias("latency")))
+    totals = steps.groupBy(*keys).agg(F.sum("records").alias("records"), F.sum("errors").alias("errors"),
+                                      F.sum("seconds").alias("seconds"), F.max("latency_bounds").alias("bounds"))
+    ratio = F.coalesce(F.try_divide("errors", "records"), F.lit(0.0))
+    p99 = bucket_quantile(F.col("bounds"), F.col("latency"), 0.99)
+    return totals.join(counts, keys, "left").select(
+        *keys, "records", F.try_divide("records", "seconds").alias("rate_per_s"), ratio.alias("error_ratio"), p99.alias("p99_latency_s"),
+        (ratio > error_ratio_max).alias("error_alarm"), (F.col("records") == 0).alias("zero_ingest_alarm"),
+        F.coalesce(p99 > p99_latency_max_s, F.lit(False)).alias("latency_alarm"))

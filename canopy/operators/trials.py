@@ -21,7 +21,8 @@ def _once(records: DataFrame, kind: str) -> DataFrame:
 
 
 def read_positional_csv(lines: DataFrame) -> DataFrame:
-    """Typed fields of headerless lines; absent, bad and empty values are null."""
+    """Typed fields of headerless lines, with the importer's defaults: 0 for numbers and
+    ``UNKNOWN`` for texts that are absent, bad or empty.  A bad time is null."""
     fields = F.from_csv("line", F.lit(", ".join(f"{n} string" for n in EXPORT_FIELDS)), {"mode": "PERMISSIVE"})
 
     def typed(name: str) -> Column:
@@ -29,8 +30,10 @@ def read_positional_csv(lines: DataFrame) -> DataFrame:
         if name == "measured_at":
             return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
         if name == "level_index":
-            return text.try_cast("int")
-        return text if name.endswith("_id") or name == "species_variety" else text.try_cast("double")
+            return F.coalesce(text.try_cast("int"), F.lit(0))
+        if name.endswith("_id") or name == "species_variety":
+            return F.coalesce(text, F.lit("UNKNOWN"))
+        return F.coalesce(text.try_cast("double"), F.lit(0.0))
 
     return lines.withColumn("f", fields).select("line_id", "file_name", *[typed(n).alias(n) for n in EXPORT_FIELDS])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from canopy.functions import climate
 from canopy.functions import jsonvals as J
 from canopy.functions.timeparse import iso_instant
+from canopy.operators.measures import current_recipes
 from canopy.operators.common import DEFAULT_AS_OF, date_lit, lookup_join, ts_lit
 from canopy.operators.quality import GRADES, SOURCE_TYPES, STAGES
 from canopy.sources import messages as M
@@ -193,33 +194,35 @@ def load_led_nutrient(messages: DataFrame) -> DataFrame:
         F.when(~led, n("nutrient_p_phosphorus")).otherwise(zero).alias("p_total"))
 
 
-def plant_recipes(documents: DataFrame) -> DataFrame:
-    """Per plant type (lower-case): the optimal temperature and pH of the
-    first named stage of its latest recipe document."""
-    latest = documents.groupBy(F.lower(F.trim("plant_type")).alias("plant_key")).agg(
-        F.max(F.struct("version", "updated_at", "recipe_id", "stages")).alias("d"))
-    first = F.filter(F.col("d.stages"), lambda s: s["stage"].isNotNull())[0]
-    return latest.select("plant_key", F.col("d.recipe_id").alias("recipe_id"),
-                         first["temperature"]["optimal"].alias("target_temp"),
-                         first["ph"]["optimal"].alias("target_ph"))
+#: Plants whose recipes the target table holds, under all of their varieties.
+RECIPE_PLANTS = ("basil",)
 
 
-def vendor_record_ingest(messages: DataFrame, documents: DataFrame, as_of=DEFAULT_AS_OF,
-                         alert_health: float = 80.0) -> DataFrame:
-    """The vendor dataflow route in one plan: conform each vendor record,
-    check VPD, attach the plant's recipe (records without one are dropped, see
-    :func:`vendor_without_recipe`), score recipe health (0–100), tag lineage
-    and route each record to ``alert`` (health below ``alert_health``, pH out
-    of 5.5–7 or drift reported) or ``store``."""
+def stage_targets(targets: DataFrame) -> DataFrame:
+    """Per growth stage, the mean targets of the varieties' current recipes.
+
+    Vendor records name a plant but no variety."""
+    return current_recipes(targets).groupBy("growth_stage").agg(
+        F.avg("target_temp_day").alias("target_temp"), F.avg("target_ph").alias("target_ph"))
+
+
+def _with_plant(messages: DataFrame, as_of) -> DataFrame:
     v = F.col("doc")
-    # One pass over the parsed documents: conformed columns and the routing
-    # inputs are read side by side, with no self-join.
-    df = vendor_docs(messages).select(
-        "partition_id", "offset_id", *conformed_columns(as_of), vpd_of(v).alias("vpd"),
-        F.lower(F.trim(J.string(v, "plant_type"))).alias("plant_key"),
-        J.has_key(v, "drift_type").alias("drift"),
+    return vendor_docs(messages).select(
+        "partition_id", "offset_id", *conformed_columns(as_of, keep_nulls=True), vpd_of(v).alias("vpd"),
+        F.lower(F.trim(J.string(v, "plant_type"))).alias("plant"), J.has_key(v, "drift_type").alias("drift"),
         lineage_id("topic", "partition_id", "offset_id").alias("lineage_uuid"))
-    df = lookup_join(df, plant_recipes(documents), on="plant_key", how="inner")
+
+
+def vendor_record_ingest(messages: DataFrame, targets: DataFrame, as_of=DEFAULT_AS_OF,
+                         alert_health: float = 80.0) -> DataFrame:
+    """The vendor route in one plan: conform each record, check VPD, attach the
+    targets of its plant and stage (see :func:`vendor_without_recipe` for the
+    rest), score recipe health (0–100), tag lineage and route each record to
+    ``alert`` (health below ``alert_health``, pH out of 5.5–7 or drift reported) or
+    ``store``.  Missing readings stay null: they give no health and raise no alert."""
+    df = _with_plant(messages, as_of).where(F.col("plant").isin(*RECIPE_PLANTS))
+    df = lookup_join(df, stage_targets(targets), on="growth_stage", how="inner")
     health = (F.lit(100.0) - 2 * F.abs(F.col("air_temp_internal") - F.col("target_temp"))
               - 10 * F.abs(F.col("water_ph") - F.col("target_ph")) - 5 * F.abs(F.col("vpd") - 1))
     df = df.withColumns({"vpd_status": vpd_label(F.col("vpd")), "recipe_health": health})
@@ -227,14 +230,14 @@ def vendor_record_ingest(messages: DataFrame, documents: DataFrame, as_of=DEFAUL
              | (F.col("water_ph") > 7) | F.col("drift"))
     return df.withColumn("route", F.when(F.coalesce(alert, F.lit(False)), "alert").otherwise("store")).select(
         "partition_id", "offset_id", "lineage_uuid", "timestamp", "farm_id", "rack_id", "module_id",
-        "level_index", "air_temp_internal", "air_humidity", "water_ph", "vpd", "vpd_status",
-        "recipe_id", "recipe_health", "route")
+        "level_index", "growth_stage", "air_temp_internal", "air_humidity", "water_ph", "vpd", "vpd_status",
+        "target_temp", "target_ph", "recipe_health", "route")
 
 
-def vendor_without_recipe(messages: DataFrame, documents: DataFrame) -> DataFrame:
-    """Vendor records whose plant type has no recipe document."""
-    v = F.col("doc")
-    docs = vendor_docs(messages).select(
-        "partition_id", "offset_id", F.lower(F.trim(J.string(v, "plant_type"))).alias("plant_key"))
-    return lookup_join(docs, plant_recipes(documents).select("plant_key"), on="plant_key",
-                       how="left_anti")
+def vendor_without_recipe(messages: DataFrame, targets: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Vendor records whose plant or stage has no current recipe."""
+    df = _with_plant(messages, as_of)
+    known = stage_targets(targets).select("growth_stage", F.lit(True).alias("known"))
+    df = lookup_join(df, known, on="growth_stage", how="left")
+    covered = F.coalesce(F.col("plant").isin(*RECIPE_PLANTS) & F.col("known"), F.lit(False))
+    return df.where(~covered).select("partition_id", "offset_id", "plant", "growth_stage")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.operators import alerts, feeds, telemetry, timeseries, vendor
+from canopy.operators import alerts, feeds, vendor
 from canopy.operators.common import DEFAULT_AS_OF
 from canopy.sources.tables import read_table
 
@@ -85,15 +85,7 @@ def load_led_nutrient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_record_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return vendor.vendor_record_ingest(_messages(spark, data_dir),
-                                       read_table(spark, data_dir, "recipe_documents"), as_of)
-
-
-def ingest_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute ingest health of the raw telemetry topic, from the outcome
-    of every record and its receive-to-event latency."""
-    messages = _messages(spark, data_dir)
-    classified = telemetry.classify_records(telemetry.raw_records(messages, keep_unparsed=True))
-    return timeseries.ingest_service_health(classified.select("received_at", "event_ts", "status"))
+                                       read_table(spark, data_dir, "recipe_targets"), as_of)
 
 
 # --- external feeds -----------------------------------------------------------------------

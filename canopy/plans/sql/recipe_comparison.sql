@@ -1,23 +1,11 @@
-WITH t AS (SELECT ROUND(18 + 0.1 * i, 1) AS t FROM range(0, 101) r(i)),
-e AS (SELECT ROUND(1.2 + 0.1 * i, 1) AS e FROM range(0, 14) r(i)),
-d AS (SELECT ROUND(10 + 0.1 * i, 1) AS d FROM range(0, 101) r(i)),
-grid AS (SELECT t, e, d, 0.6 * (100 - 1.5 * (t - 24) * (t - 24)) + 0.4 * (100 - 5 * (e - 1.8) * (e - 1.8))
-                      - 2.5 * d AS score FROM t, e, d),
-best AS (SELECT t, e, d, ROUND(score, 6) AS score FROM grid ORDER BY score DESC, t, e, d LIMIT 1),
-latest AS (
-  SELECT recipe_id, arg_max({'plant_type': plant_type, 'variety': variety, 'stages': stages},
-                            (version, plant_type, variety, stages)) AS d
-  FROM recipe_documents GROUP BY recipe_id),
-f AS (
-  SELECT recipe_id, d.plant_type AS plant_type, d.variety AS variety,
-         list_filter(d.stages, lambda s: s.stage IS NOT NULL)[1] AS s
-  FROM latest),
-x AS (
-  SELECT recipe_id, concat(upper(substr(lower(plant_type), 1, 1)), substr(lower(plant_type), 2), ' (', variety, ')') AS label,
-         s.temperature.optimal AS init_temp, s.ec.optimal AS init_ec, s.dli.optimal AS init_dli,
-         best.t AS opt_temp, best.e AS opt_ec, best.d AS opt_dli, best.score AS score
-  FROM f, best)
-SELECT recipe_id, label, init_temp, opt_temp, opt_temp - init_temp AS temp_change, init_ec, opt_ec,
-       opt_ec - init_ec AS ec_change, init_dli, opt_dli, opt_dli - init_dli AS dli_change, score,
-       CAST(ROW_NUMBER() OVER (ORDER BY score DESC NULLS LAST, recipe_id) AS INTEGER) AS rank
-FROM x
+WITH s AS (
+  SELECT recipe_id, trim(plant_type) AS p, CASE WHEN last_optimized IS NULL THEN 'initial' ELSE 'optimised' END AS type, unnest(stages) AS s
+  FROM recipe_documents),
+m AS (
+  SELECT upper(p[1]) || lower(p[2:]) AS plant, type, COUNT(DISTINCT recipe_id) AS recipes, AVG(s.temperature.optimal) AS t, AVG(s.ec.optimal) AS e,
+         AVG(s.dli.optimal) AS d,
+         AVG(0.6 * (100 - 1.5 * (s.temperature.optimal - 24) ** 2) + 0.4 * (100 - 5 * (s.ec.optimal - 1.8) ** 2) - 2.5 * s.dli.optimal) AS score
+  FROM s GROUP BY ALL)
+SELECT m.plant || ' (' || m.type || ')' AS label, m.recipes, m.t AS mean_temperature, m.e AS mean_ec, m.d AS mean_dli, m.score AS mean_score,
+       m.score - i.score AS score_gain, CAST(row_number() OVER (ORDER BY m.score DESC NULLS LAST, label) AS INTEGER) AS rank
+FROM m LEFT JOIN m i ON i.plant = m.plant AND i.type = 'initial'

@@ -13,10 +13,6 @@ from canopy.operators import (alerts, dashboards, enrich, forecast, maintenance,
 from canopy.operators.common import DEFAULT_AS_OF, latest_by
 from canopy.sources.tables import read_table
 
-# A signing key for demonstrations and tests only; production jobs pass their own.
-DEMO_SIGNING_KEY = b"canopy-demo-signing-key"
-
-
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "telemetry_wide")
 
@@ -205,15 +201,15 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_scorecard(_wide(spark, data_dir))
 
 
-def sign_records(spark: SparkSession, data_dir: str, key: bytes = DEMO_SIGNING_KEY) -> DataFrame:
+def sign_records(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
     signed = quality.sign_records(_wide(spark, data_dir), key)
     return signed.select("lineage_uuid", "timestamp", "farm_id", "blockchain_hash",
                          "audit_trail_signature")
 
 
-def verify_records(spark: SparkSession, data_dir: str, key: bytes = DEMO_SIGNING_KEY) -> DataFrame:
-    """Sign the stored records, then verify the signed table."""
-    return quality.verify_records(quality.sign_records(_wide(spark, data_dir), key), key)
+def verify_records(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
+    """Check the stored hash and signature of every wide record."""
+    return quality.verify_records(_wide(spark, data_dir), key)
 
 
 def module_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +338,5 @@ def upsert_recipe_targets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 
 def recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "recipe_documents")
-    best = recipes.best_recipe(docs.select(F.col("variety").alias("species_variety")).distinct())
-    return recipes.recipe_comparison(docs, best)
+    return recipes.recipe_comparison(read_table(spark, data_dir, "recipe_documents"))
 

@@ -60,17 +60,26 @@ def records_as(records: DataFrame, schema: str) -> DataFrame:
 
 def file_records(content: str | None) -> list[dict] | None:
     """Objects in a file's text: one object, an array of objects, or one object
-    a line.  None if any part of it is something else."""
+    a line.  None if any part of it is something else, or nested too deeply to parse."""
     def objects(value) -> list[dict] | None:
         rows = value if isinstance(value, list) else [value]
         return rows if all(isinstance(r, dict) for r in rows) else None
 
+    def parse(text: str):
+        try:
+            return json.loads(text, parse_constant=refuse)
+        except RecursionError as error:
+            raise ValueError("nested too deeply") from error
+
+    def refuse(name: str):
+        raise ValueError(f"{name} is no JSON")
+
     try:
-        return objects(json.loads(content or ""))
+        return objects(parse(content or ""))
     except ValueError:
         lines = [line for line in (content or "").split("\n") if line.strip()]
     try:
-        rows = [json.loads(line) for line in lines]
+        rows = [parse(line) for line in lines]
     except ValueError:
         return None
     return rows if rows and all(isinstance(r, dict) for r in rows) else None
@@ -78,12 +87,17 @@ def file_records(content: str | None) -> list[dict] | None:
 
 def landed_records(files: DataFrame) -> DataFrame:
     """Light readings of landed files (file_id, content), one row per record.
-    Unreadable files give no rows; ``unreadable_files`` lists them."""
+    Unreadable files give no rows; ``unreadable_files`` lists them.  Half a surrogate
+    pair in a text becomes a question mark, and a number beyond a double is null."""
     def text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value)
+        value = value if value is None or isinstance(value, str) else json.dumps(value)
+        return value if value is None else value.encode("utf-8", "replace").decode()
 
     def number(value):
-        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+        try:
+            return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+        except OverflowError:
+            return None
 
     def run(batches):
         for batch in batches:

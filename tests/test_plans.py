@@ -3,6 +3,7 @@ and filtered at the Parquet reader."""
 
 import contextlib
 import io
+from functools import partial
 
 import pytest
 
@@ -19,7 +20,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [
     warehouse.psychrometrics, warehouse.growth_score, warehouse.plant_physiology,
     warehouse.threshold_alerts, warehouse.validate_physical_ranges, warehouse.operational_cockpit,
-    warehouse.executive_finance, warehouse.sign_records, ingest.transform_telemetry_batch,
+    warehouse.executive_finance, partial(warehouse.sign_records, key=b"made up for this test"), ingest.transform_telemetry_batch,
 ])
 def test_no_python_evaluation(spark, data_dir, job):
     plan = _plan(job(spark, data_dir))

@@ -22,8 +22,9 @@ def test_positional_lines(spark):
         [(i, "f", x) for i, x in enumerate(lines)], "line_id long, file_name string, line string")).orderBy("line_id").collect()
     assert (got[0].measured_at, got[0].rack_id, got[0].species_variety, got[0].air_temp_internal, got[0].air_humidity,
             got[0].light_intensity_ppfd, got[0].health_score) == (
-        dt.datetime(2026, 1, 2, 3, 4, 5), "R1", "Basil, large", 21.5, None, None, 0.9)
-    assert got[1].measured_at is None and got[1].farm_id == "F1" and got[1].health_score is None and got[2].farm_id is None
+        dt.datetime(2026, 1, 2, 3, 4, 5), "R1", "Basil, large", 21.5, 0.0, 0.0, 0.9)
+    assert got[1].measured_at is None and got[1].farm_id == "F1" and got[1].health_score == 0
+    assert (got[1].rack_id, got[2].farm_id, got[2].level_index) == ("UNKNOWN", "UNKNOWN", 0)
 
 
 def test_sensory_notes(spark):
