@@ -13,6 +13,7 @@ So a run of a million equal characters costs little more than as many words.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import heapq
 from collections.abc import Callable
@@ -22,9 +23,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from canopy.llm.packing import PATTERN
 from canopy.llm.rows import append_columns
 
+#: Cuts a text into words, each of which is encoded alone.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters, bytes and tokens that are handled directly.
 TEXT_LEAF, WORD_LEAF, DECODED_LEAF = 2048, 64, 4096
 #: PATTERN looks at no more than this many characters to choose a word's kind.
@@ -32,6 +34,12 @@ AHEAD = 3
 CACHED = 100_000
 
 
+def load_ranks(path: str) -> dict[bytes, int]:
+    """Token -> id from a rank file (base64 token and id on each line)."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 def reduce_tree(whole, leaf: int, encode: Callable, join: Callable):
     """``encode`` parts of up to ``leaf`` items and ``join`` them pairwise."""
     if len(whole) <= leaf:

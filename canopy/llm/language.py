@@ -8,18 +8,17 @@ of a batch are parsed side by side.
 
 from __future__ import annotations
 
-import re
 import sys
+from collections import defaultdict
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canopy.llm.rows import append_columns
+from canopy.llm.rows import append_columns, spread_out
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Entries of a sample's transition table; larger ones are kept as sorted arcs.
 TABLE = 1 << 24
 #: Letters that one lane parses; a longer text takes several lanes.
@@ -30,7 +29,7 @@ LANE = 2048
 def _letters() -> np.ndarray:
     """1 for each code point that is a letter, else 0."""
     found = np.zeros(sys.maxunicode + 1, np.int64)
-    found[[ord(c) for c in LETTER.findall("".join(map(chr, range(len(found)))))]] = 1
+    found[[i for i in range(len(found)) if chr(i).isalpha()]] = 1
     return found
 
 
@@ -99,7 +98,7 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = sorted({c for s in samples.values() for c in s.lower() if LETTER.match(c)})
+        letters = sorted({c for s in samples.values() for c in s.lower() if c.isalpha()})
         self._codes = _letters().copy()  # 0: anything but a letter, 1: unseen letter
         self._codes[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
         self._samples = [Transitions(self.code(samples[x]).tolist(), len(letters) + 2) for x in self.languages]
@@ -139,15 +138,31 @@ class CrossParser:
 
 def learn_samples(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text",
                   most_texts: int = 150, most_letters: int = 40_000) -> dict[str, str]:
-    """A sample per language from at most ``most_texts`` labelled texts."""
-    known = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    samples = {}
-    for (language,) in known.select(label).distinct().collect():
-        rows = (known.where(F.col(label) == language).select(F.substring(text, 1, 4000).alias("t"), key)
-                .orderBy(F.xxhash64(key), "t").limit(most_texts).collect())
-        each = max(1, most_letters // len(rows))
-        samples[language] = " ".join(r["t"][:each] for r in rows)
-    return samples
+    """A sample per language from at most ``most_texts`` labelled texts, chosen by a hash of the key.
+
+    Each text gives as many characters as the others, from places spread over all of
+    it, so that headers that many texts share don't fill the sample.
+    """
+    known = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(label).alias("language"), F.col(text).alias("text"), F.xxhash64(key, text).alias("hash"))
+    sizes = known.groupBy("language").agg(F.count("*").alias("n"))
+    # Three times as many as needed are drawn by their hash alone; only these are ranked.
+    share = F.pmod("hash", F.lit(1_000_000)) * F.col("n") < 3_000_000 * most_texts
+    order = Window.partitionBy("language").orderBy("hash")
+    drawn = (known.join(sizes, "language").where(share).withColumn("rank", F.row_number().over(order))
+             .where(F.col("rank") <= most_texts).select("language", "hash", spread_out("text", 4000).alias("text")))
+    found = defaultdict(list)
+    for row in drawn.orderBy("language", "hash").collect():
+        found[row["language"]].append(row["text"])
+    return {language: " ".join(_spread(t, max(1, most_letters // len(texts))) for t in texts) for language, texts in found.items()}
+
+
+def _spread(text: str, size: int, parts: int = 4) -> str:
+    """``size`` characters from ``parts`` places of a longer text."""
+    if len(text) <= size:
+        return text
+    step = -(-size // parts)
+    return " ".join(text[at * (len(text) - step) // (parts - 1):][:step] for at in range(parts))
 
 
 def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
@@ -163,7 +178,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "tex
         if not parser:
             parser.append(CrossParser(samples))
         languages = parser[0].languages
-        have = [i for i, t in enumerate(texts) if t and languages and LETTER.search(t)]
+        have = [i for i, t in enumerate(texts) if t and languages and any(map(str.isalpha, t))]
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
         counts = parser[0].phrases([texts[i] for i in have])
         for i, row in zip(have, counts.tolist()):

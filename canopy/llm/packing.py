@@ -14,8 +14,8 @@ global, so tails are never sorted or gathered.
 
 from __future__ import annotations
 
-import base64
 import json
+import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -27,15 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canopy.llm.byte_pairs import PATTERN, BytePairs, load_ranks
 from canopy.llm.rows import pieces, written
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+__all__ = ["load_added_tokens", "load_ranks", "pack", "plan_layout", "repeat_counts"]
 
-
-def load_ranks(path: str) -> dict[bytes, int]:
-    """Token -> id from a rank file (base64 token and id on each line)."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+#: Runs of white space from this length on overflow the stack of the fast encoder.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 def load_added_tokens(path: str) -> dict[str, int]:
@@ -103,6 +101,16 @@ def plan_layout(histogram: dict[int, int], window: int, first: int = 0) -> Layou
     return Layout(np.array(sorted(slots), np.int64).reshape(-1, 5), rest, first)
 
 
+def encode_any(encoding, text: str, ranks: dict[bytes, int], added: dict[str, int]) -> list[int]:
+    """Ids of a text, also where it holds runs of white space that ``encoding`` can't take."""
+    if len(text) < 100_000 or not LONG_SPACE.search(text):
+        return encoding.encode(text, allowed_special="all")
+    pairs, ids = BytePairs(ranks), []
+    for part in re.split(f"({'|'.join(map(re.escape, added))})", text) if added else [text]:
+        ids += [added[part]] if part in added else pairs.encode(part)
+    return ids
+
+
 def _tokenised(docs: DataFrame, ranks, added: dict[str, int], window: int, key: str, text: str) -> DataFrame:
     """One row per piece: whole windows, and a tail with its ids."""
     kind = docs.schema[key].dataType
@@ -116,7 +124,7 @@ def _tokenised(docs: DataFrame, ranks, added: dict[str, int], window: int, key:
         for part in pieces(batches, text):
             of, rows = [], []
             for i, value in enumerate(part.column(text).to_pylist()):
-                ids = np.array(encoding.encode(value or "", allowed_special="all") + [0], "<u4")
+                ids = np.array(encode_any(encoding, value or "", ranks.value, added) + [0], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window].tobytes()
                     n = len(piece) // 4

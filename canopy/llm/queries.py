@@ -118,5 +118,5 @@ def byte_pair_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Token count, digest of the ids and round trip of every document's byte-pair encoding."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ranks = packing.load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    ranks = byte_pairs.load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
     return byte_pairs.encode_bytes(docs, ranks, keep_ids=False).drop("text")

@@ -8,19 +8,19 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from canopy.llm import byte_pairs, packing
+from canopy.llm import byte_pairs
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 
 @pytest.fixture(scope="module")
 def ranks():
-    return packing.load_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    return byte_pairs.load_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
 def plain(ranks):
-    return tiktoken.Encoding("plain", pat_str=packing.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("plain", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def texts():

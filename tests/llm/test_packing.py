@@ -16,7 +16,8 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 def test_every_token_lies_in_one_place(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["leaf", "Basil", "12.5", "é", "über"]) for _ in range(rng.randrange(200)))
-             for _ in range(300)] + [None, "", "a\n\n  b", "x" * 3000, "one  <|endoftext|> two<|endoftext|>"]
+             for _ in range(300)] + [None, "", "a\n\n  b", "x" * 3000, "one  <|endoftext|> two<|endoftext|>",
+              "a" + " " * 1_000_000 + "<|endoftext|>b"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(5, "twice", 0), (None, "none", 0)],
                                  "doc_id long, text string, offset int").repartition(5)
     ranks = packing.load_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
