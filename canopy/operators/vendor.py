@@ -164,7 +164,7 @@ def _clean_text(c: Column) -> Column:
     return F.coalesce(F.translate(c, "\t\n\r", "   "), F.lit(""))
 
 
-def load_led_nutrient(messages: DataFrame) -> DataFrame:
+def load_led_nutrient(messages: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """LED and nutrient subsystem messages as one flat table with ``kind``."""
     recs = M.explode_records(M.distinct_messages(messages, ["telemetry.led", "telemetry.nutrient"]))
     r = F.col("rec")
@@ -180,8 +180,7 @@ def load_led_nutrient(messages: DataFrame) -> DataFrame:
     level = F.when(J.string(r, "level_id").isNotNull(), J.string(r, "level_id")).otherwise(
         J.string(r, "level_index"))
     empty, zero = F.lit(""), F.lit(0.0)
-    return recs.select(
-        F.when(led, "led").otherwise("nutrient").alias("kind"), ts.alias("timestamp"),
+    return recs.select(*keep, F.when(led, "led").otherwise("nutrient").alias("kind"), ts.alias("timestamp"),
         F.when(led, s("farm_id")).otherwise(empty).alias("farm_id"),
         F.when(led, s("rack_id")).otherwise(empty).alias("rack_id"),
         F.when(led, _clean_text(level)).otherwise(empty).alias("level_id"),
