@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Headers that describe the stored body, which a 304 answer may not replace.
 BODY_HEADERS = ("content-encoding", "content-length", "content-md5", "content-range", "content-type",
                 "etag", "last-modified", "transfer-encoding")
-TRACKING = "utm_[a-z]+|gclid|fbclid|ref|session_?id"
+TRACKING = "utm_[a-z]+|gclid|fbclid|session_?id"
 
 
 def canonical_url(url: Column) -> Column:
