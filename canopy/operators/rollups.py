@@ -43,11 +43,12 @@ def daily_environment(enriched: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def rank_quantiles(df: DataFrame, keys: list[str], value: str,
-                   probs: dict[str, float]) -> DataFrame:
+                   probs: dict[str, float], weight: Column | None = None) -> DataFrame:
     """Exact quantiles by rank: the sorted value at zero-based index
-    ``min(n − 1, floor(p·n))`` over non-null values, one column per name."""
+    ``min(n − 1, floor(p·n))`` over non-null values, one column per name.
+    ``weight`` is the number of values that a row stands for (default 1)."""
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")))
+              .groupBy(*keys, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("__c")))
     w = Window.partitionBy(*keys).orderBy(value)
     ranked = counts.withColumns({
         "__hi": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -67,14 +68,18 @@ def daily_growth(enriched: DataFrame, start=None, end=None) -> DataFrame:
     df = enriched.withColumn("day", F.to_date("event_ts"))
     df = _date_range(df, "day", start, end)
     keys = ["day", "facility_id", "zone_id"]
-    base = df.groupBy(*keys).agg(
-        F.avg("growth_score").alias("avg_growth_score"),
-        F.avg("light_ppfd").alias("avg_light_ppfd"),
-        F.count(F.lit(1)).alias("readings"))
-    quant = rank_quantiles(df, keys, "growth_score",
-                           {"p05_growth_score": 0.05, "p95_growth_score": 0.95})
-    cultivar = (df.where(F.col("cultivar").isNotNull())
-                .groupBy(*keys, "cultivar").agg(F.count(F.lit(1)).alias("__c"))
+    # All three parts start from the same counts, so the records are worked out once.
+    counts = df.groupBy(*keys, "growth_score", "cultivar").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("light_ppfd").alias("light"), F.count("light_ppfd").alias("lit"))
+    scored = F.when(F.col("growth_score").isNotNull(), F.col("n"))
+    base = counts.groupBy(*keys).agg(
+        F.try_divide(F.sum(F.col("growth_score") * F.col("n")), F.sum(scored)).alias("avg_growth_score"),
+        F.try_divide(F.sum("light"), F.sum("lit")).alias("avg_light_ppfd"),
+        F.sum("n").alias("readings"))
+    quant = rank_quantiles(counts, keys, "growth_score",
+                           {"p05_growth_score": 0.05, "p95_growth_score": 0.95}, F.col("n"))
+    cultivar = (counts.where(F.col("cultivar").isNotNull())
+                .groupBy(*keys, "cultivar").agg(F.sum("n").alias("__c"))
                 .groupBy(*keys)
                 .agg(F.min(F.struct((-F.col("__c")).alias("neg"), F.col("cultivar"))).alias("__m"))
                 .select(*keys, F.col("__m.cultivar").alias("dominant_cultivar")))
