@@ -149,7 +149,8 @@ def learn_samples(docs: DataFrame, label: str = "lang", key: str = "doc_id", tex
     # Three times as many as needed are drawn by their hash alone; only these are ranked.
     share = F.pmod("hash", F.lit(1_000_000)) * F.col("n") < 3_000_000 * most_texts
     order = Window.partitionBy("language").orderBy("hash")
-    drawn = (known.join(sizes, "language").where(share).withColumn("rank", F.row_number().over(order))
+    # A row per language is far less than the samples themselves, so it can go to every task.
+    drawn = (known.join(F.broadcast(sizes), "language").where(share).withColumn("rank", F.row_number().over(order))
              .where(F.col("rank") <= most_texts).select("language", "hash", spread_out("text", 4000).alias("text")))
     found = defaultdict(list)
     for row in drawn.orderBy("language", "hash").collect():
