@@ -132,6 +132,7 @@ def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_with_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest fetched carbon intensity per grid zone, filled from curated
-    reference values where the feed has none."""
-    return feeds.carbon_with_reference(_feeds(spark, data_dir), feeds.reference_carbon(spark))
+    """Carbon intensity per grid zone from the newest fetch, filled from each
+    zone's long-term mean where the fetch has none."""
+    payloads = _feeds(spark, data_dir)
+    return feeds.carbon_with_reference(payloads, feeds.reference_carbon(payloads))

@@ -1,9 +1,9 @@
-"""Made-up messages and files that once stopped a job or lost a sensor."""
+"""Made-up messages, files and feeds with missing or odd values."""
 
 import datetime as dt
 import json
 
-from canopy.operators import alerts, vendor
+from canopy.operators import alerts, feeds, vendor
 from canopy.sources.jsonfiles import landed_records, unreadable_files
 
 MESSAGE = "topic string, partition_id int, offset_id long, message_key string, received_at timestamp, payload string"
@@ -36,3 +36,13 @@ def test_missing_vendor_readings_raise_no_alert(spark):
     got = {r.offset_id: (r.air_temp_internal, r.recipe_health, r.route) for r in vendor.vendor_record_ingest(df, targets).collect()}
     assert got == {0: (None, None, "store"), 1: (40.0, 64.0, "alert")}
     assert [r.offset_id for r in vendor.vendor_without_recipe(df, targets).collect()] == [2]
+
+
+def test_zones_without_a_reading_take_the_reference(spark):
+    at = dt.datetime(2026, 1, 1)
+    fetch = lambda i, **zones: (i, "carbon", "s", at + dt.timedelta(hours=i), "success",
+                                json.dumps({"data": [{"zone": z, "carbonIntensity": v} for z, v in zones.items()]}))
+    df = spark.createDataFrame([fetch(1, A=100, B=40), fetch(2, A=300, B=0)], "fetch_id long, category string, source string, "
+                               "fetched_at timestamp, status string, payload string")
+    got = {r.zone: tuple(r)[1:] for r in feeds.carbon_with_reference(df, feeds.reference_carbon(df)).collect()}
+    assert got == {"A": (300.0, "feed", 50.0), "B": (40.0, "reference", 50.0)}
