@@ -101,13 +101,12 @@ def with_series_halo(df: DataFrame, keys: list[str], order: list[str], lookback:
     rows = rows.withColumn("__r", F.row_number().over(in_bucket))
     rows = rows.join(counts, [*keys, "__b"], "inner")
     rows = rows.withColumn("__pos", F.col("__start") + F.col("__r") - 1)
-    own = rows.withColumn("__halo", F.lit(False))
-    tail = rows.where(F.col("__c") - F.col("__r") < lookback)
-    halo = (tail.select("*", F.explode("__next").alias("__t"))
-            .where(F.col("__t.start") - F.col("__pos") <= lookback)
-            .withColumn("__b", F.col("__t.b")).drop("__t")
-            .withColumn("__halo", F.lit(True)))
-    return own.unionByName(halo).drop("__r", "__c", "__start", "__next")
+    # A row goes to its own bucket and, near the bucket's end, to those that look back at it.
+    later = F.filter("__next", lambda t: (F.col("__c") - F.col("__r") < lookback) & (t["start"] - F.col("__pos") <= lookback))
+    places = F.concat(F.array(F.struct(F.col("__b").alias("b"), F.lit(False).alias("halo"))),
+                      F.transform(later, lambda t: F.struct(t["b"].alias("b"), F.lit(True).alias("halo"))))
+    rows = rows.withColumn("__t", F.explode(places)).withColumn("__b", F.col("__t.b")).withColumn("__halo", F.col("__t.halo"))
+    return rows.drop("__r", "__c", "__start", "__next", "__t")
 
 
 def in_window(ts: Column, start, end, end_inclusive: bool = False) -> Column:
