@@ -134,3 +134,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert got[900] == got[901] < 0.5 and all(0 <= v <= 1 for v in got.values())
     none = toxicity.learn_toxicity(docs, labels.where("toxic = 0"))
     assert toxicity.score_toxicity(docs, none).where("toxicity >= 0.5").count() == 0
+
+
+def test_toxicity_scores_match_a_plain_count(spark):
+    import math
+    rng = random.Random(8)
+    sample = [(prose(rng, 60) + (" " + " ".join(rng.choices(INSULTS, k=3)) if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(240)]
+    model = toxicity.fit_toxicity(sample)
+    rows = [(i, t) for i, (t, _) in enumerate(sample[:30])] + [(90, None), (91, ""), (92, "x" * 200 + " krevnok")]
+    got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(spark.createDataFrame(rows, SCHEMA), model).collect()}
+    saves = toxicity.WordScorer(model.toxic, model.ordinary).__missing__
+    for i, text in rows:
+        words = (text or "").lower().split()
+        saved = sum(max(0, saves(w) - model.threshold) for w in words)
+        a, b, c = model.weights
+        odds = a + b * math.log(1 + saved) + c * math.log(1 + len(words)) if saved else model.without
+        assert got[i] == pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-9)
+    assert all((got[i] >= 0.7) == (y == 1) for i, (_, y) in enumerate(sample[:30])) and got[90] == got[91] < 0.5
