@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train a model: ``examples`` marks the training part, ``train`` returns the model first."""
+    """How to train a model: ``examples`` marks the training part, ``train`` takes them and returns the model first."""
     examples: Callable[[DataFrame], DataFrame]
     train: Callable[[DataFrame], tuple]
     features: list[str]
@@ -37,9 +37,9 @@ class Recipe:
 
 
 RECIPES = {
-    "yield_forest": Recipe(ml.yield_examples, ml.train_yield_model, ml.YIELD_FEATURES),
-    "quality_classifier": Recipe(ml.quality_examples, ml.train_quality_model, ml.QUALITY_FEATURES, classes=True),
-    "harvest_regressor": Recipe(ml.harvest_examples, ml.train_harvest_model, ml.HARVEST_FEATURES),
+    "yield_forest": Recipe(ml.yield_examples, ml.fit_yield_model, ml.YIELD_FEATURES),
+    "quality_classifier": Recipe(ml.quality_examples, ml.fit_quality_model, ml.QUALITY_FEATURES, classes=True),
+    "harvest_regressor": Recipe(ml.harvest_examples, ml.fit_harvest_model, ml.HARVEST_FEATURES),
 }
 
 METRICS = ["accuracy", "precision_score", "recall_score", "f1_score", "rmse", "r2_score"]
@@ -84,7 +84,7 @@ def retrain(wide: DataFrame, history: Store, folder: str, as_of=DEFAULT_AS_OF,
         examples = recipe.examples(wide).persist()
         try:
             path = f"{folder}/{name}/{version}"
-            recipe.train(wide)[0].save(path)
+            recipe.train(examples)[0].save(path)
             model = PipelineModel.load(path)
             metrics = test_metrics(model.transform(examples.where("NOT is_train")), recipe.classes)
             sizes = dict(examples.groupBy("is_train").count().collect())
