@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.operators.common import (DEFAULT_AS_OF, clean, date_lit, join_on_keys, pop_corr,
-                                     safe_div, ts_lit)
+from canopy.operators.common import DEFAULT_AS_OF, clean, date_lit, pop_corr, safe_div, ts_lit
 
 
 def _date_range(df: DataFrame, day_col: str, start=None, end=None) -> DataFrame:
@@ -42,50 +41,31 @@ def daily_environment(enriched: DataFrame, start=None, end=None) -> DataFrame:
         F.count(F.lit(1)).alias("readings"))
 
 
-def rank_quantiles(df: DataFrame, keys: list[str], value: str,
-                   probs: dict[str, float], weight: Column | None = None) -> DataFrame:
-    """Exact quantiles by rank: the sorted value at zero-based index
-    ``min(n − 1, floor(p·n))`` over non-null values, one column per name.
-    ``weight`` is the number of values that a row stands for (default 1)."""
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("__c")))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = counts.withColumns({
-        "__hi": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "__n": F.sum("__c").over(Window.partitionBy(*keys)),
-    }).withColumn("__lo", F.col("__hi") - F.col("__c"))
-    aggs = []
-    for name, p in probs.items():
-        idx = F.least(F.col("__n") - 1, F.floor(F.lit(p) * F.col("__n")))
-        hit = (idx >= F.col("__lo")) & (idx < F.col("__hi"))
-        aggs.append(F.max(F.when(hit, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
-
-
 def daily_growth(enriched: DataFrame, start=None, end=None) -> DataFrame:
     """Per day, facility and zone: growth-score mean and exact p05/p95, mean
     light, dominant cultivar and count."""
     df = enriched.withColumn("day", F.to_date("event_ts"))
     df = _date_range(df, "day", start, end)
     keys = ["day", "facility_id", "zone_id"]
-    # All three parts start from the same counts, so the records are worked out once.
+    # The records shrink to counts, and windows over the counts of a group give the rest.  Joining
+    # separate aggregates instead would work out all records once for each of them.
     counts = df.groupBy(*keys, "growth_score", "cultivar").agg(
         F.count(F.lit(1)).alias("n"), F.sum("light_ppfd").alias("light"), F.count("light_ppfd").alias("lit"))
-    scored = F.when(F.col("growth_score").isNotNull(), F.col("n"))
-    base = counts.groupBy(*keys).agg(
-        F.try_divide(F.sum(F.col("growth_score") * F.col("n")), F.sum(scored)).alias("avg_growth_score"),
+    score, scored = F.col("growth_score"), F.when(F.col("growth_score").isNotNull(), F.col("n"))
+    group = Window.partitionBy(*keys)
+    up_to = group.orderBy("growth_score").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumns({"up_to": F.sum(scored).over(up_to), "scored": F.sum(scored).over(group),
+                                 "grown": F.sum("n").over(Window.partitionBy(*keys, "cultivar"))})
+
+    def at(share: float) -> Column:
+        place = F.least(F.col("scored") - 1, F.floor(F.lit(share) * F.col("scored")))
+        return F.min(F.when(F.col("up_to") > place, score))
+    most = F.min(F.when(F.col("cultivar").isNotNull(), F.struct((-F.col("grown")).alias("neg"), "cultivar")))
+    return counts.groupBy(*keys).agg(
+        F.try_divide(F.sum(score * F.col("n")), F.sum(scored)).alias("avg_growth_score"),
+        at(0.05).alias("p05_growth_score"), at(0.95).alias("p95_growth_score"),
         F.try_divide(F.sum("light"), F.sum("lit")).alias("avg_light_ppfd"),
-        F.sum("n").alias("readings"))
-    quant = rank_quantiles(counts, keys, "growth_score",
-                           {"p05_growth_score": 0.05, "p95_growth_score": 0.95}, F.col("n"))
-    cultivar = (counts.where(F.col("cultivar").isNotNull())
-                .groupBy(*keys, "cultivar").agg(F.sum("n").alias("__c"))
-                .groupBy(*keys)
-                .agg(F.min(F.struct((-F.col("__c")).alias("neg"), F.col("cultivar"))).alias("__m"))
-                .select(*keys, F.col("__m.cultivar").alias("dominant_cultivar")))
-    out = join_on_keys(join_on_keys(base, quant, keys), cultivar, keys)
-    return out.select(*keys, "avg_growth_score", "p05_growth_score", "p95_growth_score",
-                      "avg_light_ppfd", "dominant_cultivar", "readings")
+        most["cultivar"].alias("dominant_cultivar"), F.sum("n").alias("readings"))
 
 
 def daily_financials(finance: DataFrame) -> DataFrame:

@@ -133,6 +133,19 @@ def test_rank_quantiles_and_dominant(spark):
     assert r["dominant_cultivar"] == "a" and r["readings"] == 20
 
 
+def test_daily_growth_works_out_the_records_once(spark):
+    day = dt.datetime(2025, 12, 1, 1)
+    rows = [(day, None, None, 0.5, 2.0, "b"), (day, None, None, 0.5, None, "a"), (day, None, None, None, 4.0, None),
+            (day, None, None, 0.9, 6.0, None), (day, "F", "Z", None, None, None)]
+    df = spark.createDataFrame(rows, "event_ts timestamp, facility_id string, zone_id string, "
+                                     "growth_score double, light_ppfd double, cultivar string")
+    out = rollups.daily_growth(df)
+    got = {r["facility_id"]: tuple(r)[3:] for r in out.collect()}
+    assert got[None] == (pytest.approx(1.9 / 3), 0.5, 0.9, 4.0, "a", 4)
+    assert got["F"] == (None, None, None, None, None, 1)
+    assert out._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_dli_example(spark):
     rows = [("M", dt.datetime(2025, 12, 1) + dt.timedelta(seconds=30 * i), 400.0) for i in range(16 * 120)]
     df = spark.createDataFrame(rows, "module_id string, timestamp timestamp, light_intensity_ppfd double")
