@@ -81,19 +81,17 @@ def retrain(wide: DataFrame, history: Store, folder: str, as_of=DEFAULT_AS_OF,
     for name, recipe in (recipes or RECIPES).items():
         start, replaced = time.time(), active_version(before, name)
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
-        examples = recipe.examples(wide).persist()
         try:
-            path = f"{folder}/{name}/{version}"
-            recipe.train(examples)[0].save(path)
-            model = PipelineModel.load(path)
-            metrics = test_metrics(model.transform(examples.where("NOT is_train")), recipe.classes)
-            sizes = dict(examples.groupBy("is_train").count().collect())
+            with ml.kept_examples(recipe.examples(wide)) as examples:
+                path = f"{folder}/{name}/{version}"
+                recipe.train(examples)[0].save(path)
+                model = PipelineModel.load(path)
+                metrics = test_metrics(model.transform(examples.where("NOT is_train")), recipe.classes)
+                sizes = dict(examples.groupBy("is_train").count().collect())
         except Exception:
             log.exception("training of %s failed; version %s stays active", name, replaced)
             results.append((name, None, None, replaced, None, None, None, None))
             continue
-        finally:
-            examples.unpersist()
         results.append((name, version, sum(sizes.values()), replaced,
                         *[metrics.get(m) for m in ("rmse", "r2_score", "accuracy", "f1_score")]))
         # Regression metrics of a classifier are stored as 0, and grade metrics of a regressor as null.
