@@ -59,3 +59,12 @@ def test_elements_end_where_html_ends_them(html, lines):
 def test_long_pages_take_time_in_proportion():
     html = '<p class="x" title="' + "<b>a</b><p>" * 100_000 + "<div>" * 100_000
     assert len(pages.text_lines(html)) >= 1
+
+
+def test_articles_of_the_template_go_and_a_shared_only_article_stays():
+    def text(mine, other):
+        return pages.main_text(pages.text_lines(mine), pages.text_lines(other))
+    page = "<p>Site</p><article><p>{}</p><p>Same words</p></article><article><h2>Top story</h2><p>Read it</p></article>"
+    assert text(page.format("One"), page.format("Two")) == "One\nSame words"
+    assert text(page.format("One"), page.format("One")) == "One\nSame words\nTop story\nRead it"
+    assert text("<p>A</p><article>One</article>", "<p>B</p><article>One</article>") == "One"
