@@ -23,7 +23,7 @@ SPAN = 1_000_000
 
 def _add_rows(spark: SparkSession, path: str, rows: DataFrame, key: list[str]) -> None:
     span = F.concat_ws("-", "partition_id", F.floor(F.col("offset_id") / SPAN))
-    Store(spark, path, "span").add(rows.withColumn("span", span), key)
+    Store(spark, path, "span").add(rows.withColumn("span", span), key, files=4)
 
 
 def store_vendor_records(spark: SparkSession, data_dir: str, path: str, as_of=DEFAULT_AS_OF) -> None:
