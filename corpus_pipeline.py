@@ -58,12 +58,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 @filtering
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that recur out of the texts."""
-    return repeats.remove_repeats(spark, docs, window=400, as_text=True)
+    """Cut passages of 50 words and strings of 400 bytes that recur out of the texts."""
+    return repeats.remove_repeats(spark, docs, window=400, as_text=True, words=50)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that recur out of the texts; documents stay, even empty ones.
+    """Cut passages of 50 words and strings of 400 bytes that recur out of the texts;
+    documents stay, even empty ones.
     Their length ``n_chars``, where they have it, follows the text."""
     left = cut_repeated_strings(spark, docs, data_dir)
     if "n_chars" not in docs.columns:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from canopy.llm import repeats
 from canopy.llm.collection_bwt import repeated_windows
 
@@ -52,3 +53,39 @@ def test_removal_matches_brute_force(spark, monkeypatch, crowd):
     rows = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got.collect()}
     assert rows == dict(enumerate(want))
     assert repeats.remove_repeats(spark, docs.limit(0), window=25).count() == 0
+
+
+def brute_words(texts, words):
+    """Words left where each run of ``words`` words that starts twice or more is gone."""
+    split = [t.split() for t in texts]
+    found = Counter(tuple(w[i:i + words]) for w in split for i in range(len(w) - words + 1))
+    out = []
+    for w in split:
+        gone = {i + k for i in range(len(w) - words + 1) if found[tuple(w[i:i + words])] > 1 for k in range(words)}
+        out.append([word for i, word in enumerate(w) if i not in gone])
+    return out
+
+
+def test_passages_recur_by_words(spark):
+    rng = random.Random(9)
+    shared = [rng.choice(["a", "bé", "of", "the", "word"]) + str(rng.randrange(9)) for _ in range(60)]
+    texts = []
+    for i in range(80):
+        a = rng.randrange(50)
+        own = [[f"own{i}x{rng.randrange(99)}" for _ in range(rng.randrange(6))] for _ in range(2)]
+        texts.append("".join(w + rng.choice([" ", "\n", " \t"]) for w in own[0] + shared[a:a + rng.randrange(20)] + own[1]))
+    texts += ["x " * 30, "x " * 9, "", texts[0], " " + texts[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeats.remove_repeats(spark, docs, window=4000, words=10, as_text=True).collect()
+    assert [r.text.split() for r in sorted(got)] == brute_words(texts, 10)
+    assert all(r.n_bytes - r.n_removed == len(r.text.encode()) for r in got)
+
+
+def test_pipeline_cuts_short_passages_of_many_words(spark):
+    passage = " ".join(f"w{i}" for i in range(55))
+    string = "".join(f"{i:04}" for i in range(100))
+    texts = [f"one {passage} two", f"three\n{passage}\nfour", f"five {string} six", f"seven ({string}) eight",
+             "nine " + " ".join(passage.split()[:49])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert len(passage) < 400 and got == {0: "one two", 1: "three\nfour", 2: "five  six", 3: "seven () eight", 4: texts[4]}
